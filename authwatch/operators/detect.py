@@ -58,13 +58,17 @@ def detect_scopes(
     time_col: str = "timestamp",
     split_seconds: int | None = DEFAULT_SPLIT_SECONDS,
     keep: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Alerts of every rule under every scope, labelled by scope.
 
     events: auth events with source_type, source_ip, outcome, a time column
         (float epoch seconds or TIMESTAMP) and a tie-break column `seq_col`.
     keep: extra input columns to carry onto each alert (e.g. the sequence).
+    by: extra columns that keep separate state, such as a tenant or corpus;
+        they are carried onto the alerts as well.
     """
+    keep = list(dict.fromkeys([*by, *keep]))
     spark = events.sparkSession
     out_cols = list(keep) + ALERT_COLUMNS
     if not rules or not scopes:
@@ -120,7 +124,7 @@ def detect_scopes(
         tiebreak=seq_col,
         bucket_us=bucket_len,
         split_us=None if split_seconds is None else split_seconds * MICROS,
-        groups=("_ci",),
+        groups=("_ci", *by),
     )
     alerts = counted.where(F.col("count") >= _lookup(thresholds, ci, "long"))
     if all(len(lab) == 1 for lab in labels):

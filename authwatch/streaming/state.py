@@ -1,0 +1,70 @@
+"""Keyed trailing-window state for streams (arrival order).
+
+Spark allows one `applyInPandasWithState` per query, so every rule that keys
+on the address is evaluated in the same stateful step, each rule with its
+own list of live failure times. The state of an address is that list per
+rule: times newer than the rule's window, so it stays bounded by the
+failures of the last W seconds.
+"""
+
+from __future__ import annotations
+
+import heapq
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import types as T
+
+from authwatch.functions.timecols import MICROS
+from authwatch.operators.rules import BruteForceRule
+
+STATE_SCHEMA = T.StructType([T.StructField("live", T.ArrayType(T.ArrayType(T.LongType())))])
+
+STREAM_ALERT = T.StructType(
+    [
+        T.StructField("msg_seq", T.LongType()),
+        T.StructField("strategy", T.StringType()),
+        T.StructField("rule", T.StringType()),
+        T.StructField("source_ip", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("window_seconds", T.LongType()),
+        T.StructField("timestamp", T.DoubleType()),
+    ]
+)
+
+
+def arrival_state_function(rules: Sequence[BruteForceRule], strategy: str, order: Sequence[str] = ("msg_seq",)):
+    """State function for `applyInPandasWithState` over failures keyed by address.
+
+    Input rows: the order columns, `source_ip` and `_us` (event time in µs).
+    A key's rows may come as several frames; they are joined and sorted by
+    the order columns, then counted one at a time as they arrived.
+    """
+    params = [(r.name, int(r.threshold), int(r.window_seconds), int(r.window_seconds) * MICROS) for r in rules]
+    names = [f.name for f in STREAM_ALERT.fields]
+
+    def fn(key, frames, state):
+        pdf = pd.concat(list(frames), ignore_index=True)
+        if state.exists:
+            live = [list(x) for x in state.get[0]]
+        else:
+            live = [[] for _ in params]
+        out = []
+        if len(pdf):
+            pdf = pdf.sort_values(list(order), kind="stable")
+            seqs = pdf[order[0]].tolist()
+            times = pdf["_us"].astype("int64").tolist()
+            ip = key[0]
+            for seq, t in zip(seqs, times):
+                for r, (name, threshold, w_s, w_us) in enumerate(params):
+                    h = live[r]
+                    heapq.heappush(h, t)
+                    edge = t - w_us
+                    while h and h[0] <= edge:
+                        heapq.heappop(h)
+                    if len(h) >= threshold:
+                        out.append((seq, strategy, name, ip, len(h), w_s, t / MICROS))
+        state.update((live,))
+        yield pd.DataFrame(out, columns=names)
+
+    return fn
