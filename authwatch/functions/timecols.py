@@ -31,15 +31,14 @@ def timestamp_to_seconds(ts: Column) -> Column:
 
 
 def floor_div(value: Column, divisor) -> Column:
-    """Floor division of longs, exact and flooring below zero as well.
+    """Floor division of longs that also floors below zero.
 
-    Spark's `div` truncates toward zero (-1 div 30 is 0, the floor is -1), and
-    `/` goes through a double. `value - pmod(value, d)` is an exact multiple of
-    `d`, and the decimal division of it is exact.
+    Spark's `div` truncates toward zero (-1 div 30 is 0; the floor is -1).
+    `value - pmod(value, d)` is an exact multiple of `d`, so dividing it with
+    `div` is exact and stays in long arithmetic.
     """
     d = divisor if isinstance(divisor, Column) else F.lit(divisor)
-    multiple = (value - F.pmod(value, d)).cast("decimal(38,0)")
-    return (multiple / d.cast("decimal(38,0)")).cast("long")
+    return F.call_function("div", value - F.pmod(value, d), d)
 
 
 def floor_bucket(value: Column, divisor) -> Column:

@@ -85,11 +85,8 @@ def trailing_counts(
         # Buckets no longer than a chunk already split the key.
         chunk_len = F.when(b_len.isNull() | (b_len > chunk_len), chunk_len)
 
-    def chunk_of(t: Column) -> Column:
-        return F.when(chunk_len.isNull(), F.lit(0).cast("long")).otherwise(floor_bucket(t, chunk_len))
-
-    def in_bucket(t: Column) -> Column:
-        return b_len.isNull() | (floor_bucket(t, b_len) == bucket)
+    def chunk_of_col(t: str, length: str) -> Column:
+        return F.when(F.col(length).isNull(), F.lit(0).cast("long")).otherwise(floor_bucket(F.col(t), F.col(length)))
 
     # Columns rebuilt after the window (key, tiebreak, time, groups) are not
     # shipped twice; the rest travel as one struct on the +1 rows only.
@@ -99,34 +96,44 @@ def trailing_counts(
     payload_type = df.select(payload.alias("p")).schema["p"].dataType
     no_payload = F.lit(None).cast(payload_type)
 
-    chunk = chunk_of(us)
-    next_start = (chunk + 1) * chunk_len
-    expiry = us + w
+    # Per-row quantities are computed once in a projection; the three
+    # contributions are then generated and filtered with plain expressions
+    # (no higher-order function), so the stage stays in generated code.
+    prepared = df.select(
+        *[F.col(g) for g in groups],
+        F.col(key).isNull().alias("_kn"),
+        F.coalesce(F.col(key), F.lit("")).alias("_kv"),
+        F.col(tiebreak).alias("_tb"),
+        us.alias("_u"),
+        w.alias("_w"),
+        b_len.alias("_bl"),
+        chunk_len.alias("_cl"),
+        bucket.alias("_b"),
+        payload.alias("_p"),
+    ).withColumn("_c", chunk_of_col("_u", "_cl"))
+    u, wl, bl, cl, b, c = (F.col(x) for x in ("_u", "_w", "_bl", "_cl", "_b", "_c"))
+    expiry = u + wl
+    next_start = (c + 1) * cl
+
+    def same_bucket(t: Column) -> Column:
+        return bl.isNull() | (floor_bucket(t, bl) == b)
+
     contributions = F.array(
+        F.struct(u.alias("t"), F.lit(1).alias("d"), c.alias("c"), F.lit(True).alias("ok"), F.col("_p").alias("p")),
         F.struct(
-            us.alias("t"), F.lit(1).alias("d"), chunk.alias("c"),
-            F.lit(True).alias("ok"), payload.alias("p"),
+            expiry.alias("t"), F.lit(-1).alias("d"),
+            F.when(cl.isNull(), F.lit(0).cast("long")).otherwise(floor_bucket(expiry, cl)).alias("c"),
+            same_bucket(expiry).alias("ok"), no_payload.alias("p"),
         ),
         F.struct(
-            expiry.alias("t"), F.lit(-1).alias("d"), chunk_of(expiry).alias("c"),
-            in_bucket(expiry).alias("ok"), no_payload.alias("p"),
-        ),
-        F.struct(
-            (next_start - 1).alias("t"), F.lit(1).alias("d"), (chunk + 1).alias("c"),
-            F.coalesce(chunk_len.isNotNull() & (us >= next_start - w) & in_bucket(next_start), F.lit(False)).alias("ok"),
+            (next_start - 1).alias("t"), F.lit(1).alias("d"), (c + 1).alias("c"),
+            F.coalesce(cl.isNotNull() & (u >= next_start - wl) & same_bucket(next_start), F.lit(False)).alias("ok"),
             no_payload.alias("p"),
         ),
     )
-
     expanded = (
-        df.select(
-            *[F.col(g) for g in groups],
-            F.col(key).isNull().alias("_kn"),
-            F.coalesce(F.col(key), F.lit("")).alias("_kv"),
-            bucket.alias("_b"),
-            F.col(tiebreak).alias("_tb"),
-            F.inline(F.filter(contributions, lambda e: e["ok"])),
-        )
+        prepared.select(*[F.col(g) for g in groups], "_kn", "_kv", "_b", "_tb", F.inline(contributions))
+        .where(F.col("ok"))
         .drop("ok")
     )
 
