@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 MICROS = 1_000_000
 
-# A JSON number that is epoch seconds (optionally signed, with a fraction or
-# an exponent).
-EPOCH_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
-
 
 def seconds_to_micros(seconds: Column) -> Column:
     """Float epoch seconds to integer microseconds, rounded to the nearest."""
@@ -46,20 +42,6 @@ def floor_bucket(value: Column, divisor) -> Column:
     return floor_div(value, divisor).cast("long")
 
 
-def parse_event_time(text: Column) -> Column:
-    """Event time from wire text: epoch seconds or ISO-8601 with an offset.
-
-    The numeric reading is tried first, because text like "2024" would also
-    parse as a year. Numbers go through DECIMAL(18,6) so microseconds survive.
-    Returns a TIMESTAMP, or null when neither reading works.
-    """
-    as_number = F.when(
-        text.rlike(EPOCH_NUMBER),
-        F.timestamp_micros((text.try_cast("decimal(24,6)") * F.lit(MICROS)).cast("long")),
-    )
-    return F.coalesce(as_number, text.try_cast("timestamp"))
-
-
 def iso_utc(ts: Column) -> Column:
     """ISO-8601 text in UTC with microseconds and a '+00:00' offset."""
     utc = F.to_utc_timestamp(ts, F.current_timezone())

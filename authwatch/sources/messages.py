@@ -1,8 +1,7 @@
 """JSON messages of the event topic: decode into events, encode from events.
 
-Decoding parses each message once into a VARIANT and reads fields by path,
-so numbers keep their exact decimal text (an epoch time with microseconds
-does not pass through a double) and a missing key reads as null. A message
+Decoding parses each message once with the event schema; a missing key and
+a JSON null both read as null. A message
 that is not a JSON object, or whose event time is missing or unreadable,
 cannot be placed in any window and goes to the rejects instead.
 """
@@ -11,63 +10,56 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from authwatch.functions.columns import outcome_from_success
-from authwatch.functions.timecols import MICROS, iso_utc
+from authwatch.functions.timecols import iso_utc, seconds_to_micros
 from authwatch.schemas import EVENT, EVENT_FIELDS
 
 TOPIC = "ids-events"
 MESSAGE_ID_COLUMNS = ("msg_seq", "kafka_partition", "kafka_offset")
 
-_SCALARS = {
-    "event_id": "string",
-    "event_type": "string",
-    "source_type": "string",
-    "source_ip": "string",
-    "source_host": "string",
-    "dest_ip": "string",
-    "dest_port": "int",
-    "severity": "string",
-    "raw_stdout": "string",
-    "raw_stderr": "string",
-    "exit_code": "int",
-}
-_METADATA = {"command": "string", "attack_type": "string", "success": "boolean", "simulated": "boolean"}
+# The wire object as one struct: fields are read by name, unknown keys are
+# ignored, and a field of the wrong type reads as null on its own. The time
+# is read as text, since it may be a number or ISO-8601 text.
+WIRE_EVENT = T.StructType(
+    [T.StructField("timestamp", T.StringType()) if f.name == "timestamp" else f for f in EVENT.fields]
+)
 
+# A JSON number that is epoch seconds (optionally signed, with a fraction or
+# an exponent).
+EPOCH_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 
-def _get(v: Column, path: str, dtype: str) -> Column:
-    return F.try_variant_get(v, path, dtype)
 
-
-def wire_time(v: Column) -> Column:
+def wire_time(text: Column) -> Column:
     """The `timestamp` field: a JSON number is epoch seconds, text is ISO-8601.
 
-    The numeric reading comes first; ISO text does not cast to a decimal.
+    The numeric reading is tried first, because text like "2024" would also
+    read as a year. A number reaches us through a double, whose spacing near
+    today's epoch is about 0.24 microseconds, so rounding to the nearest
+    microsecond recovers a time written with up to six decimals exactly.
     """
-    as_number = F.timestamp_micros((_get(v, "$.timestamp", "decimal(24,6)") * F.lit(MICROS)).cast("long"))
-    as_text = _get(v, "$.timestamp", "string").try_cast("timestamp")
-    return F.coalesce(as_number, as_text)
+    as_number = F.timestamp_micros(seconds_to_micros(text.try_cast("double")))
+    return F.when(text.rlike(EPOCH_NUMBER), as_number).otherwise(text.try_cast("timestamp"))
 
 
-def _parsed(messages: DataFrame, value_col: str) -> DataFrame:
-    return messages.withColumn("_v", F.try_parse_json(F.col(value_col).cast("string")))
+def _wire(messages: DataFrame, value_col: str) -> DataFrame:
+    """Adds `_w`, the message as a wire struct (all-null unless a JSON
+    object), and `_t`, its event time (null when missing or unreadable)."""
+    wire = F.from_json(F.col(value_col).cast("string"), WIRE_EVENT)
+    return messages.withColumn("_w", wire).withColumn("_t", wire_time(F.col("_w.timestamp")))
 
 
-def _event_columns(v: Column) -> list[Column]:
+def _event_columns() -> list[Column]:
+    w = F.col("_w")
     cols = []
     for f in EVENT.fields:
         if f.name == "timestamp":
-            cols.append(wire_time(v).alias("timestamp"))
-        elif f.name == "metadata":
-            meta = F.struct(*[_get(v, f"$.metadata.{k}", t).alias(k) for k, t in _METADATA.items()])
-            raw = _get(v, "$.metadata", "variant")
-            cols.append(F.when(raw.isNotNull() & ~F.is_variant_null(raw), meta).alias("metadata"))
+            cols.append(F.col("_t").alias("timestamp"))
         elif f.name == "outcome":
-            own = _get(v, "$.outcome", "string")
-            derived = outcome_from_success(_get(v, "$.metadata.success", "boolean"))
-            cols.append(F.coalesce(own, derived).alias("outcome"))
+            cols.append(F.coalesce(w["outcome"], outcome_from_success(w["metadata"]["success"])).alias("outcome"))
         else:
-            cols.append(_get(v, f"$.{f.name}", _SCALARS[f.name]).alias(f.name))
+            cols.append(w[f.name].alias(f.name))
     return cols
 
 
@@ -81,12 +73,8 @@ def flag_messages(
     and `_ok`, true when the message is a JSON object with a usable time.
     One parse per message."""
     keep = tuple(c for c in keep if c in messages.columns)
-    parsed = _parsed(messages, value_col).withColumn("_t", wire_time(F.col("_v")))
-    return parsed.select(
-        *keep,
-        *_event_columns(F.col("_v")),
-        F.col(value_col),
-        F.col("_t").isNotNull().alias("_ok"),
+    return _wire(messages, value_col).select(
+        *keep, *_event_columns(), F.col(value_col), F.col("_t").isNotNull().alias("_ok")
     )
 
 
@@ -101,9 +89,9 @@ def split_messages(
     Each message lands in exactly one of the two.
     """
     keep = tuple(c for c in keep if c in messages.columns)
-    flagged = _parsed(messages, value_col).withColumn("_t", wire_time(F.col("_v")))
-    events = flagged.where(F.col("_t").isNotNull()).select(*keep, *_event_columns(F.col("_v")))
-    rejects = flagged.where(F.col("_t").isNull()).drop("_v", "_t")
+    flagged = _wire(messages, value_col)
+    events = flagged.where(F.col("_t").isNotNull()).select(*keep, *_event_columns())
+    rejects = flagged.where(F.col("_t").isNull()).drop("_w", "_t")
     return events, rejects
 
 

@@ -12,3 +12,4 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`<data_dir>/<name>.parquet` as a DataFrame."""
     return spark.read.parquet(table_path(data_dir, name))
+
