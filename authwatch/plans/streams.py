@@ -39,10 +39,12 @@ def run_detection(
     *,
     max_files_per_trigger: int | None = None,
     timeout_seconds: float | None = None,
+    event_time_lateness: str | None = None,
 ) -> DataFrame:
     """Drain the topic through continuous detection and return the alerts."""
     messages = topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    run_until_drained(start_detection(messages, rules, paths), timeout_seconds)
+    queries = start_detection(messages, rules, paths, event_time_lateness=event_time_lateness)
+    run_until_drained(queries, timeout_seconds)
     return read_stream_alerts(spark, paths)
 
 
@@ -55,6 +57,17 @@ def stream_alerts_arrival(
     return run_detection(spark, src, [DEFAULT_RULE], deployment(spark, "stream_alerts_arrival", out_dir))
 
 
+def stream_alerts_event_time(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | KafkaTopic | None = None
+) -> DataFrame:
+    """Continuous detection in event-time order with 10 seconds of allowed
+    lateness; rows that arrive later are dropped. Alerts of failures the
+    watermark has not yet passed are still pending when the topic is drained."""
+    src = source if source is not None else table_path(data_dir, "event_messages")
+    paths = deployment(spark, "stream_alerts_event_time", out_dir)
+    return run_detection(spark, src, [DEFAULT_RULE], paths, event_time_lateness="10 seconds")
+
+
 def stream_multi_rule(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | KafkaTopic | None = None
 ) -> DataFrame:

@@ -20,7 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 from authwatch.operators.filters import is_failed_ssh
 from authwatch.operators.rules import BruteForceRule
 from authwatch.sources.messages import auth_fields, split_messages
-from authwatch.streaming.state import STATE_SCHEMA, STREAM_ALERT, arrival_state_function
+from authwatch.streaming.state import (
+    EVENT_TIME_STATE,
+    STATE_SCHEMA,
+    STREAM_ALERT,
+    arrival_state_function,
+    event_time_state_function,
+)
 
 
 @dataclass(frozen=True)
@@ -57,6 +63,40 @@ def stream_alerts(
     return alerts, rejects.select("msg_seq", "value")
 
 
+def stream_alerts_event_time(
+    messages: DataFrame,
+    rules: Sequence[BruteForceRule],
+    *,
+    lateness: str = "10 seconds",
+    strategy: str = "serial",
+) -> tuple[DataFrame, DataFrame]:
+    """(alerts, rejects) with failures counted in event-time order.
+
+    Rows may arrive out of order within `lateness`; later rows are dropped.
+    Alerts are emitted once the watermark passes a failure, so they lag the
+    stream by the allowed lateness. The failure test travels as a flag into
+    the stateful step rather than filtering first, because filtered rows
+    would not advance the watermark.
+    """
+    events, rejects = split_messages(messages)
+    auth = auth_fields(events, keep=("msg_seq",))
+    flagged = auth.select(
+        "msg_seq",
+        "source_ip",
+        "timestamp",
+        F.unix_micros("timestamp").alias("_us"),
+        F.coalesce(is_failed_ssh(), F.lit(False)).alias("_fail"),
+    ).withWatermark("timestamp", lateness)
+    alerts = flagged.groupBy("source_ip").applyInPandasWithState(
+        event_time_state_function(rules, strategy),
+        STREAM_ALERT,
+        EVENT_TIME_STATE,
+        "append",
+        "EventTimeTimeout",
+    )
+    return alerts, rejects.select("msg_seq", "value")
+
+
 def start_detection(
     messages: DataFrame,
     rules: Sequence[BruteForceRule],
@@ -65,15 +105,21 @@ def start_detection(
     strategy: str = "serial",
     trigger: dict | None = None,
     order: Sequence[str] = ("msg_seq",),
+    event_time_lateness: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the alert and rejects queries; returns both handles.
 
+    event_time_lateness: count in event-time order behind a watermark with
+        this allowed lateness (e.g. "10 seconds"); None counts on arrival.
     trigger: keyword arguments of `DataStreamWriter.trigger`, e.g.
         {"availableNow": True} to drain what is there and stop, or
         {"processingTime": "10 seconds"} to run continuously.
     """
     trigger = trigger or {"availableNow": True}
-    alerts, rejects = stream_alerts(messages, rules, strategy=strategy, order=order)
+    if event_time_lateness is None:
+        alerts, rejects = stream_alerts(messages, rules, strategy=strategy, order=order)
+    else:
+        alerts, rejects = stream_alerts_event_time(messages, rules, lateness=event_time_lateness, strategy=strategy)
     q_alerts = (
         alerts.writeStream.format("json")
         .option("path", paths.alerts)

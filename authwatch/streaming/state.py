@@ -68,3 +68,74 @@ def arrival_state_function(rules: Sequence[BruteForceRule], strategy: str, order
         yield pd.DataFrame(out, columns=names)
 
     return fn
+
+
+EVENT_TIME_STATE = T.StructType(
+    [
+        T.StructField("pending_us", T.ArrayType(T.LongType())),
+        T.StructField("pending_seq", T.ArrayType(T.LongType())),
+        T.StructField("live", T.ArrayType(T.ArrayType(T.LongType()))),
+    ]
+)
+
+
+def event_time_state_function(rules: Sequence[BruteForceRule], strategy: str):
+    """State function for event-time detection behind a watermark.
+
+    Input rows: `msg_seq`, `source_ip`, `_us` (event time in µs) and `_fail`
+    (the failed-SSH test carried as a flag, so that every row advances the
+    watermark). Failures wait in a per-address buffer until the watermark
+    passes them and are then counted in (time, msg_seq) order, so results
+    match batch detection for rows within the allowed lateness. A row older
+    than the current watermark is dropped here as well, since Spark's own
+    late-row filter lags one micro-batch and that row's history may already
+    be evicted. Event-time timeouts release the buffer when the watermark
+    moves without new rows for the address, and remove idle state.
+    """
+    params = [(r.name, int(r.threshold), int(r.window_seconds), int(r.window_seconds) * MICROS) for r in rules]
+    names = [f.name for f in STREAM_ALERT.fields]
+    longest = max(p[3] for p in params)
+
+    def fn(key, frames, state):
+        # Like Spark, a row at or before the watermark is late; before the
+        # first watermark (reported as 0) nothing is late or released.
+        wm_ms = int(state.getCurrentWatermarkMs())
+        wm_us = wm_ms * 1000 if wm_ms > 0 else None
+        if state.exists:
+            pend_us, pend_seq, live = state.get
+            pending = list(zip(pend_us, pend_seq))
+            live = [list(x) for x in live]
+        else:
+            pending, live = [], [[] for _ in params]
+        if not state.hasTimedOut:
+            for pdf in frames:
+                if len(pdf) == 0:
+                    continue
+                rows = pdf[pdf["_fail"].fillna(False).astype(bool)]
+                for us, seq in zip(rows["_us"].astype("int64").tolist(), rows["msg_seq"].tolist()):
+                    if wm_us is None or us > wm_us:
+                        pending.append((us, seq))
+        pending.sort()
+        ready = [p for p in pending if wm_us is not None and p[0] <= wm_us]
+        pending = pending[len(ready):]
+        out = []
+        for us, seq in ready:
+            for r, (name, threshold, w_s, w_us) in enumerate(params):
+                h = live[r]
+                heapq.heappush(h, us)
+                while h and h[0] <= us - w_us:
+                    heapq.heappop(h)
+                if len(h) >= threshold:
+                    out.append((seq, strategy, name, key[0], len(h), w_s, us / MICROS))
+        newest = max((max(h) for h in live if h), default=None)
+        if not pending and (newest is None or (wm_us is not None and newest + longest <= wm_us)):
+            state.remove()
+        else:
+            state.update(([p[0] for p in pending], [p[1] for p in pending], live))
+            # A timeout fires once the watermark passes it (in ms): when the
+            # oldest pending failure can be released, or the state expires.
+            due = pending[0][0] if pending else newest + longest
+            state.setTimeoutTimestamp(max(-(-due // 1000) - 1, wm_ms, 0))
+        yield pd.DataFrame(out, columns=names)
+
+    return fn

@@ -114,3 +114,32 @@ def test_ingest_resumes_without_loss_or_repeats(spark):
     assert sorted(r.result_id for r in out) == [0, 1, 2, 3, 4]
     assert len({json.loads(r.value)["event_id"] for r in out}) == 5
     assert all(json.loads(r.value)["source_ip"] == "127.0.0.1" for r in out)
+
+
+BASE = 1_772_409_600.0
+
+
+def _event_time(spark, batches):
+    """Times are seconds after BASE; results are reported the same way."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic, paths = Topic(spark, root), _paths(root)
+    for b in batches:
+        topic.send([(BASE + t, ip, oc) for t, ip, oc in b])
+    got = run_detection(spark, topic.folder, [RULE], paths, max_files_per_trigger=1, event_time_lateness="10 seconds")
+    return sorted((r["source_ip"], r["timestamp"] - BASE, r["count"]) for r in got.collect())
+
+
+SENTINEL = [(1000.0, "z", "failure")]
+
+
+def test_event_time_disorder_within_lateness(spark):
+    assert _event_time(spark, [_fail([0, 1, 4]), _fail([2, 3]), SENTINEL]) == [("a", 4.0, 5)]
+
+
+def test_event_time_too_late_rows_are_dropped(spark):
+    assert _event_time(spark, [_fail([0, 1, 2, 3]), SENTINEL, SENTINEL, _fail([4])]) == []
+    assert _event_time(spark, [_fail([0, 1, 2, 3]), SENTINEL, _fail([4])]) == []
+
+
+def test_event_time_success_advances_the_watermark(spark):
+    assert _event_time(spark, [_fail([0, 1, 4]), _fail([2, 3]), [(1000.0, "a", "success")]]) == [("a", 4.0, 5)]
