@@ -94,11 +94,13 @@ def detect_scopes(
             labels.append([])
         labels[settings.index(s.bucket_seconds)].append(s.label)
 
-    combos = [(r, b, lab) for b, lab in zip(settings, labels) for r in rules]
+    # Rules that share a window share one count; they differ only in the
+    # threshold applied afterwards. Count once per (window, bucket setting).
+    windows = list(dict.fromkeys(r.window_seconds for r in rules))
+    combos = [(w, b, lab) for b, lab in zip(settings, labels) for w in windows]
     n = len(combos)
-    names = [r.name for r, _, _ in combos]
-    thresholds = [r.threshold for r, _, _ in combos]
-    windows_s = [r.window_seconds for r, _, _ in combos]
+    fan = [[(r.name, r.threshold) for r in rules if r.window_seconds == w] for w, _, _ in combos]
+    windows_s = [w for w, _, _ in combos]
     windows_us = [w * MICROS for w in windows_s]
     buckets_us = [None if b is None else b * MICROS for _, b, _ in combos]
 
@@ -126,7 +128,19 @@ def detect_scopes(
         split_us=None if split_seconds is None else split_seconds * MICROS,
         groups=("_ci", *by),
     )
-    alerts = counted.where(F.col("count") >= _lookup(thresholds, ci, "long"))
+    alerts = counted.where(F.col("count") >= _lookup([min(t for _, t in f) for f in fan], ci, "long"))
+    if all(len(f) == 1 for f in fan):
+        alerts = alerts.withColumn("_rule", _lookup([f[0][0] for f in fan], ci, "string"))
+    else:
+        per_combo = F.array(
+            *[F.array(*[F.struct(F.lit(nm).alias("name"), F.lit(t).cast("long").alias("threshold")) for nm, t in f])
+              for f in fan]
+        )
+        alerts = (
+            alerts.withColumn("_r", F.explode(F.element_at(per_combo, ci + 1)))
+            .where(F.col("count") >= F.col("_r.threshold"))
+            .withColumn("_rule", F.col("_r.name"))
+        )
     if all(len(lab) == 1 for lab in labels):
         strategy = _lookup([lab[0] for _, _, lab in combos], ci, "string")
     else:
@@ -135,7 +149,7 @@ def detect_scopes(
     return alerts.select(
         *keep,
         strategy.alias("strategy"),
-        _lookup(names, ci, "string").alias("rule"),
+        F.col("_rule").alias("rule"),
         "source_ip",
         "count",
         _lookup(windows_s, ci, "long").alias("window_seconds"),
