@@ -127,6 +127,7 @@ def detect_scopes(
         bucket_us=bucket_len,
         split_us=None if split_seconds is None else split_seconds * MICROS,
         groups=("_ci", *by),
+        max_window_us=max(windows_us),
     )
     alerts = counted.where(F.col("count") >= _lookup([min(t for _, t in f) for f in fan], ci, "long"))
     if all(len(f) == 1 for f in fan):

@@ -12,17 +12,28 @@ would count all ties at once, and its cost grows with the rows in the window.
 
 Skew. An attacking address is a hot key by nature and may hold a large share
 of all rows, so a window partitioned by the key alone would put it in one
-task. We cut each key's timeline into chunks of `C >= W` seconds and
-partition by `(key, chunk)`. The only history a chunk needs from before its
-start is the rows of the last `W` seconds of the previous chunk; those rows
-are copied into the next chunk as narrow `+1` carry rows (their `-1` expiries
-already fall in the next chunk by time). The result is exact, takes one
-shuffle and no join, and copies only about `W / C` of the rows.
+task. We cut each key's timeline into epoch-aligned chunks of length `C` and
+partition by `(key, chunk)`. Contributions go to the chunk of their own time,
+so the running sum of a row in chunk `c` is the local running sum plus the
+carry `carry(c)`: the number of rows with time in `[cC - W, cC)`, the rows
+still live when the chunk starts. With `k = W div C` whole chunks and a
+remainder `r = W - kC` inside the window:
+
+* the rows of the last `r` seconds before chunk `c - k` starts are copied
+  into chunk `c` as narrow `+1` carry rows ordered before everything else;
+* when `k > 0`, the rows of chunks `c - k .. c - 1` are added from a table of
+  per-chunk counts (one row per key and chunk), joined on the window's own
+  partitioning, so the large side is not shuffled again.
+
+For windows up to the chunk length (`C = max(W, split)`) only the carry rows
+are needed: one shuffle, no join, and about `W / C` of the rows copied. For
+longer windows the chunk stays at the split length, so a hot key spreads over
+one task per chunk however long the window is. Both parts are exact.
 
 Buckets. When state resets at epoch-aligned buckets, the bucket of a row is
 taken from its own time before the expansion, so its expiry stays in its
-bucket; expiries and carries that would cross into the next bucket are
-dropped, since nothing there may see them.
+bucket; expiries and carries that would cross into another bucket are
+dropped. Buckets no longer than a chunk need no chunks.
 """
 
 from __future__ import annotations
@@ -32,8 +43,7 @@ from pyspark.sql import functions as F
 
 from authwatch.functions.timecols import MICROS, floor_bucket
 
-# Default chunk length for splitting hot keys: one hour, or the window when
-# that is longer.
+# Default chunk length for splitting hot keys: one hour.
 DEFAULT_SPLIT_SECONDS = 3600
 
 
@@ -58,6 +68,7 @@ def trailing_counts(
     split_us: int | None = DEFAULT_SPLIT_SECONDS * MICROS,
     groups: tuple[str, ...] = (),
     count_col: str = "count",
+    max_window_us: int | None = None,
 ) -> DataFrame:
     """Add `count_col`: rows of the same key and groups in the trailing window.
 
@@ -70,23 +81,27 @@ def trailing_counts(
     split_us: chunk length used to split hot keys; None keeps one partition
         per key and bucket.
     groups: extra columns that keep independent state, such as a rule index.
+    max_window_us: the longest window when `window_us` is a column; it decides
+        whether the per-chunk count table is needed. Unknown means it is.
     """
+    if not isinstance(window_us, (Column, str)):
+        max_window_us = int(window_us)
     w = _as_col(window_us)
     b_len = _as_col(bucket_us)
     if b_len is None:
         b_len = F.lit(None).cast("long")
     us = F.col(time_us)
+    zero = F.lit(0).cast("long")
 
-    bucket = F.when(b_len.isNull(), F.lit(0).cast("long")).otherwise(floor_bucket(us, b_len))
+    bucket = F.when(b_len.isNull(), zero).otherwise(floor_bucket(us, b_len))
     if split_us is None:
         chunk_len = F.lit(None).cast("long")
     else:
-        chunk_len = F.greatest(w, F.lit(int(split_us)).cast("long"))
-        # Buckets no longer than a chunk already split the key.
+        split = F.lit(int(split_us)).cast("long")
+        chunk_len = F.when(w > split, split).otherwise(F.greatest(w, split))
         chunk_len = F.when(b_len.isNull() | (b_len > chunk_len), chunk_len)
-
-    def chunk_of_col(t: str, length: str) -> Column:
-        return F.when(F.col(length).isNull(), F.lit(0).cast("long")).otherwise(floor_bucket(F.col(t), F.col(length)))
+    whole = F.when(chunk_len.isNull() | (w <= chunk_len), zero).otherwise(F.call_function("div", w, chunk_len))
+    with_table = split_us is not None and (max_window_us is None or max_window_us > int(split_us))
 
     # Columns rebuilt after the window (key, tiebreak, time, groups) are not
     # shipped twice; the rest travel as one struct on the +1 rows only.
@@ -96,9 +111,9 @@ def trailing_counts(
     payload_type = df.select(payload.alias("p")).schema["p"].dataType
     no_payload = F.lit(None).cast(payload_type)
 
-    # Per-row quantities are computed once in a projection; the three
-    # contributions are then generated and filtered with plain expressions
-    # (no higher-order function), so the stage stays in generated code.
+    # Per-row quantities are computed once in a projection; the contributions
+    # are then generated and filtered with plain expressions (no higher-order
+    # function), so the stage stays in generated code.
     prepared = df.select(
         *[F.col(g) for g in groups],
         F.col(key).isNull().alias("_kn"),
@@ -108,12 +123,17 @@ def trailing_counts(
         w.alias("_w"),
         b_len.alias("_bl"),
         chunk_len.alias("_cl"),
+        whole.alias("_k"),
         bucket.alias("_b"),
         payload.alias("_p"),
-    ).withColumn("_c", chunk_of_col("_u", "_cl"))
-    u, wl, bl, cl, b, c = (F.col(x) for x in ("_u", "_w", "_bl", "_cl", "_b", "_c"))
+    ).withColumn(
+        "_c", F.when(F.col("_cl").isNull(), zero).otherwise(floor_bucket(F.col("_u"), F.col("_cl")))
+    )
+    u, wl, bl, cl, k, b, c = (F.col(x) for x in ("_u", "_w", "_bl", "_cl", "_k", "_b", "_c"))
+    partial = wl - k * cl
+    target = c + k + 1
+    target_start = target * cl
     expiry = u + wl
-    next_start = (c + 1) * cl
 
     def same_bucket(t: Column) -> Column:
         return bl.isNull() | (floor_bucket(t, bl) == b)
@@ -122,34 +142,76 @@ def trailing_counts(
         F.struct(u.alias("t"), F.lit(1).alias("d"), c.alias("c"), F.lit(True).alias("ok"), F.col("_p").alias("p")),
         F.struct(
             expiry.alias("t"), F.lit(-1).alias("d"),
-            F.when(cl.isNull(), F.lit(0).cast("long")).otherwise(floor_bucket(expiry, cl)).alias("c"),
+            F.when(cl.isNull(), zero).otherwise(floor_bucket(expiry, cl)).alias("c"),
             same_bucket(expiry).alias("ok"), no_payload.alias("p"),
         ),
         F.struct(
-            (next_start - 1).alias("t"), F.lit(1).alias("d"), (c + 1).alias("c"),
-            F.coalesce(cl.isNotNull() & (u >= next_start - wl) & same_bucket(next_start), F.lit(False)).alias("ok"),
+            (target_start - 1).alias("t"), F.lit(1).alias("d"), target.alias("c"),
+            F.coalesce(
+                cl.isNotNull() & (partial > 0) & (u >= (c + 1) * cl - partial) & same_bucket(target_start),
+                F.lit(False),
+            ).alias("ok"),
             no_payload.alias("p"),
         ),
     )
+    state_keys = [*groups, "_kn", "_kv", "_b", "c"]
     expanded = (
         prepared.select(*[F.col(g) for g in groups], "_kn", "_kv", "_b", "_tb", F.inline(contributions))
         .where(F.col("ok"))
         .drop("ok")
     )
-
     frame = (
-        Window.partitionBy(*groups, "_kn", "_kv", "_b", "c")
+        Window.partitionBy(*state_keys)
         .orderBy("t", "d", "_tb")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    counted = expanded.withColumn(count_col, F.sum("d").over(frame))
+    counted = expanded.withColumn("_local", F.sum("d").over(frame)).where(F.col("p").isNotNull())
+
+    if with_table:
+        carried = counted.join(_whole_chunk_carry(prepared, groups), state_keys, "left")
+        total = F.col("_local") + F.coalesce(F.col("_carry"), zero)
+    else:
+        carried = counted
+        total = F.col("_local")
+
     restored = {
         key: F.when(F.col("_kn"), F.lit(None).cast(df.schema[key].dataType)).otherwise(F.col("_kv")),
         tiebreak: F.col("_tb"),
         time_us: F.col("t"),
         **{g: F.col(g) for g in groups},
-        **{c: F.col("p")[c] for c in payload_cols},
+        **{name: F.col("p")[name] for name in payload_cols},
     }
-    return counted.where(F.col("p").isNotNull()).select(
-        *[restored[c].alias(c) for c in df.columns], F.col(count_col).cast("long").alias(count_col)
+    return carried.select(*[restored[name].alias(name) for name in df.columns], total.cast("long").alias(count_col))
+
+
+def _whole_chunk_carry(prepared: DataFrame, groups: tuple[str, ...]) -> DataFrame:
+    """Per (key, bucket, chunk): rows of the key's `k` preceding whole chunks.
+
+    From the per-chunk counts `n`, each chunk adds `+n` from the next chunk
+    on and `-n` from `k + 1` chunks later; a running sum read at each chunk's
+    own marker row gives the carry. The table has at most three rows per key
+    and chunk, so a hot key's share is bounded by its time span, not by its
+    rows.
+    """
+    keys = [*groups, "_kn", "_kv", "_b"]
+    per_chunk = (
+        prepared.where(F.col("_k") > 0)
+        .groupBy(*keys, "_c", "_k")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    n, c, k = F.col("_n"), F.col("_c"), F.col("_k")
+    steps = F.array(
+        F.struct(c.alias("c"), F.lit(1).alias("marker"), F.lit(0).cast("long").alias("delta")),
+        F.struct((c + 1).alias("c"), F.lit(0).alias("marker"), n.alias("delta")),
+        F.struct((c + k + 1).alias("c"), F.lit(0).alias("marker"), (-n).alias("delta")),
+    )
+    running = (
+        per_chunk.select(*keys, F.inline(steps))
+        .withColumn(
+            "_carry",
+            F.sum("delta").over(
+                Window.partitionBy(*keys).orderBy("c", "marker").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ),
+        )
     )
+    return running.where(F.col("marker") == 1).select(*keys, "c", "_carry")

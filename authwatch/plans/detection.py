@@ -122,6 +122,7 @@ def tumbling_missed_alerts(
         tiebreak="event_seq",
         bucket_us=F.when(F.col("_g") == 1, F.lit(bucket_seconds * MICROS)),
         groups=("_g",),
+        max_window_us=window_seconds * MICROS,
     )
     paired = counted.groupBy("event_seq", "source_ip", "timestamp").agg(
         F.max(F.when(F.col("_g") == 0, F.col("count"))).alias("full_count"),

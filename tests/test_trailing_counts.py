@@ -8,7 +8,7 @@ from authwatch import SLIDING_WINDOW, BruteForceRule, Scope, detect
 from authwatch.operators.detect import failure_counts
 from tests.events import auth_rows, brute_force_counts, failures
 
-SPLITS = [None, 1, 3600]
+SPLITS = [None, 1, 7, 3600]
 
 CASES = {
     # name: (times, alerts over all time, alerts with 30-second buckets)
@@ -106,6 +106,6 @@ row = st.tuples(
 def test_counts_match_definition(spark, rows, window, bucket):
     expected = brute_force_counts(rows, window, bucket)
     events = auth_rows(spark, rows)
-    for split in (None, 1):
+    for split in (None, 1, 2, 7):
         got = failure_counts(events, window, bucket_seconds=bucket, split_seconds=split).collect()
         assert {r["event_seq"]: r["count"] for r in got} == expected
