@@ -6,48 +6,119 @@ is the list length. On time-ordered input this equals the event-time count;
 on late input a late row counts newer rows that arrived before it and misses
 rows already dropped.
 
-The result depends on the whole arrival history of a key, so each key is
-processed by one task, streaming through rows sorted by (key, sequence); the
-sort spills to disk and the task holds only the live list of one key.
+Skew. The count depends on the key's whole arrival history, but only through
+the rows still live, so a hot key can be cut into chunks of the sequence
+(`seq div split_seq`) and counted chunk by chunk in parallel:
+
+* Within a chunk the live list depends only on the chunk's own rows, so a
+  local count runs per (key, chunk).
+* A row that is still live at the end of its chunk (no later row of the chunk
+  reaches `t + W`) is the only thing that crosses a boundary. It dies in the
+  first later chunk whose largest time reaches `t + W`, or never.
+* A small per-key pass over those leftover rows and the per-chunk maxima
+  works out, for every chunk, how many earlier rows live through it (a
+  constant added to each count) and which ones die inside it (preloaded into
+  the chunk's live list). Its input is one row per chunk plus the leftovers,
+  not the key's rows.
+
+The carry table is joined onto the rows on the partitioning of the first
+pass, so the rows are shuffled once for counting. Every part is exact.
 """
 
 from __future__ import annotations
 
 import heapq
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from authwatch.functions.timecols import floor_bucket
+
+# Default chunk of the arrival sequence for splitting hot keys: about four
+# million arrivals, so a key holding a third of all rows gets a task per
+# 1.4 million of its rows.
+DEFAULT_SPLIT_SEQ = 1 << 22
+
+
+def _group_keys(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
+    return list(zip(*[pdf[c].tolist() for c in cols]))
+
 
-def _arrival_counter(group_cols, window_col, time_col, count_col, fixed_window):
+def _arrival_counter(columns, part_cols, window_col, time_col, count_col, fixed_window, carried):
     def run(batches):
         current = None
         live: list[int] = []
+        base = 0
         for pdf in batches:
             n = len(pdf)
             if n == 0:
                 continue
-            times = pdf[time_col].to_numpy(dtype=np.int64).tolist()
-            if fixed_window is None:
-                windows = pdf[window_col].to_numpy(dtype=np.int64).tolist()
-            keys = list(zip(*[pdf[c].tolist() for c in group_cols]))
+            times = pdf[time_col].tolist()
+            windows = [fixed_window] * n if fixed_window is not None else pdf[window_col].tolist()
+            keys = _group_keys(pdf, part_cols)
+            if carried:
+                consts = pdf["_carry_const"].tolist()
+                dying = pdf["_carry_dying"].tolist()
             counts = [0] * n
             for i in range(n):
                 if keys[i] != current:
                     current = keys[i]
-                    live = []
+                    live, base = [], 0
+                    if carried and dying[i] is not None:
+                        live = [int(t) for t in dying[i]]
+                        heapq.heapify(live)
+                        base = int(consts[i])
                 t = times[i]
-                w = fixed_window if fixed_window is not None else windows[i]
                 heapq.heappush(live, t)
-                edge = t - w
+                edge = t - windows[i]
                 while live and live[0] <= edge:
                     heapq.heappop(live)
-                counts[i] = len(live)
-            out = pdf.drop(columns=["_kn", "_kv"])
-            out[count_col] = pd.Series(counts, dtype="int64")
+                counts[i] = len(live) + base
+            out = pdf[columns].copy()
+            out[count_col] = pd.Series(counts, dtype="int64", index=out.index)
+            yield out
+
+    return run
+
+
+def _carry_pass(state_cols):
+    """Per key, chunks in order: the rows live on entry to each chunk.
+
+    Input rows are a chunk summary (kind 0, `_x` = the chunk's largest time)
+    followed by the chunk's leftovers (kind 1, `_x` = t + W, `_t` = t). An
+    entry dies in the first chunk whose largest time reaches its `t + W`.
+    """
+
+    def run(batches):
+        current = None
+        live: list[tuple[int, int]] = []
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            keys = _group_keys(pdf, state_cols)
+            kinds = pdf["_kind"].tolist()
+            xs = pdf["_x"].tolist()
+            ts = pdf["_t"].tolist()
+            rows, consts, dying = [], [], []
+            for i in range(len(pdf)):
+                if keys[i] != current:
+                    current = keys[i]
+                    live = []
+                if kinds[i] == 0:
+                    dead = []
+                    while live and live[0][0] <= xs[i]:
+                        dead.append(heapq.heappop(live)[1])
+                    if dead or live:
+                        rows.append(i)
+                        consts.append(len(live))
+                        dying.append(dead)
+                else:
+                    heapq.heappush(live, (xs[i], ts[i]))
+            out = pdf.iloc[rows][[*state_cols, "_c"]].reset_index(drop=True)
+            out["_const"] = pd.Series(consts, dtype="int64")
+            out["_dying"] = pd.Series(dying, dtype="object")
             yield out
 
     return run
@@ -62,16 +133,65 @@ def arrival_counts(
     seq: str,
     groups: tuple[str, ...] = (),
     count_col: str = "count",
+    split_seq: int | None = DEFAULT_SPLIT_SEQ,
 ) -> DataFrame:
     """Add `count_col`, the arrival-order trailing count of each row.
 
+    time_us: a non-null long (microseconds). seq: the arrival order, unique.
     window_us: an int, or the name of a per-row long column (constant within
         a group, as for a rule index in `groups`).
+    split_seq: length of the sequence chunks that split hot keys; None keeps
+        one task per key.
     """
     fixed = None if isinstance(window_us, str) else int(window_us)
-    prepared = df.withColumns({"_kn": F.col(key).isNull(), "_kv": F.coalesce(F.col(key), F.lit(""))})
-    order = [*groups, "_kn", "_kv"]
-    laid_out = prepared.repartition(*order).sortWithinPartitions(*order, seq)
+    w = F.lit(fixed).cast("long") if fixed is not None else F.col(window_us).cast("long")
+    chunk = F.lit(0).cast("long") if split_seq is None else floor_bucket(F.col(seq), int(split_seq))
+    state = [*groups, "_kn", "_kv"]
+    part = [*state, "_c"]
+    prepared = df.withColumns(
+        {"_kn": F.col(key).isNull(), "_kv": F.coalesce(F.col(key), F.lit("")), "_c": chunk}
+    )
     schema = T.StructType(df.schema.fields + [T.StructField(count_col, T.LongType())])
-    run = _arrival_counter(order, window_us if fixed is None else None, time_us, count_col, fixed)
+    window_col = None if fixed is not None else window_us
+
+    if split_seq is None:
+        laid_out = prepared.repartition(*part).sortWithinPartitions(*part, seq)
+        run = _arrival_counter(df.columns, part, window_col, time_us, count_col, fixed, carried=False)
+        return laid_out.mapInPandas(run, schema)
+
+    t = F.col(time_us)
+    in_chunk = Window.partitionBy(*part).orderBy(seq)
+    windowed = prepared.withColumns(
+        {
+            "_after": F.max(t).over(in_chunk.rowsBetween(1, Window.unboundedFollowing)),
+            "_rn": F.row_number().over(in_chunk),
+        }
+    )
+    leftovers = windowed.where(F.col("_after").isNull() | (t + w > F.col("_after"))).select(
+        *state, "_c", F.lit(1).alias("_kind"), (t + w).alias("_x"), t.alias("_t")
+    )
+    summaries = (
+        prepared.groupBy(*part)
+        .agg(F.max(t).alias("_x"))
+        .select(*state, "_c", F.lit(0).alias("_kind"), "_x", F.col("_x").alias("_t"))
+    )
+    carry_schema = T.StructType(
+        [prepared.schema[c] for c in part]
+        + [T.StructField("_const", T.LongType()), T.StructField("_dying", T.ArrayType(T.LongType()))]
+    )
+    carries = (
+        summaries.unionByName(leftovers)
+        .repartition(*state)
+        .sortWithinPartitions(*state, "_c", "_kind")
+        .mapInPandas(_carry_pass(state), carry_schema)
+        .select(
+            *[F.col(c).alias(f"_carry{c}") for c in part],
+            F.col("_const").alias("_carry_const"),
+            F.col("_dying").alias("_carry_dying"),
+        )
+    )
+    on = [windowed[c] == carries[f"_carry{c}"] for c in part]
+    joined = windowed.join(carries, on + [windowed["_rn"] == 1], "left")
+    laid_out = joined.sortWithinPartitions(*part, seq)
+    run = _arrival_counter(df.columns, part, window_col, time_us, count_col, fixed, carried=True)
     return laid_out.mapInPandas(run, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authwatch.functions.timecols import MICROS, seconds_to_micros
-from authwatch.operators.arrival import arrival_counts
+from authwatch.operators.arrival import DEFAULT_SPLIT_SEQ, arrival_counts
 from authwatch.operators.comparison import strategy_comparison as compare_strategies
 from authwatch.operators.custom import SuccessAfterFailures, run_rule
 from authwatch.operators.detect import detect, detect_scopes, failure_counts
@@ -55,11 +55,14 @@ def brute_force_alerts_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _alerts(spark, data_dir, BruteForceRule(threshold=5, window_seconds=7 * 86400))
 
 
-def _arrival(events: DataFrame, window_seconds: int) -> DataFrame:
+def _arrival(events: DataFrame, window_seconds: int, split_seq: int | None = DEFAULT_SPLIT_SEQ) -> DataFrame:
     failures = failed_ssh(events).select(
         "event_seq", "source_ip", "timestamp", seconds_to_micros(F.col("timestamp")).alias("_us")
     )
-    return arrival_counts(failures, key="source_ip", time_us="_us", window_us=window_seconds * MICROS, seq="event_seq")
+    return arrival_counts(
+        failures, key="source_ip", time_us="_us", window_us=window_seconds * MICROS, seq="event_seq",
+        split_seq=split_seq,
+    )
 
 
 def arrival_order_alerts(spark: SparkSession, data_dir: str, threshold: int = 5, window_seconds: int = 60) -> DataFrame:

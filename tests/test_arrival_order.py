@@ -58,3 +58,19 @@ row = st.tuples(
 @given(rows=st.lists(row, max_size=40), window=st.sampled_from([1, 10, 30]))
 def test_matches_reference(spark, rows, window):
     assert _counts(_arrival(auth_rows(spark, rows), window)) == reference(rows, window)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(row, max_size=60), window=st.sampled_from([1, 10, 30]), split=st.sampled_from([1, 2, 3, 7]))
+def test_sequence_chunks_match_reference(spark, rows, window, split):
+    assert _counts(_arrival(auth_rows(spark, rows), window, split_seq=split)) == reference(rows, window)
+
+
+def test_carries_cross_several_chunks(spark):
+    # A far-future failure first, then failures that never reach it, then
+    # late rows: live entries have to cross every chunk boundary.
+    times = [1000, 0, 1, 2, 3, 4, 5, 6, 7, 8, 70, 71, 72, 2000, 3, 4]
+    rows = [("ssh", "a", "failure", float(t)) for t in times]
+    expected = reference(rows, 60)
+    for split in (1, 2, 3, 5, None):
+        assert _counts(_arrival(auth_rows(spark, rows), 60, split_seq=split)) == expected
