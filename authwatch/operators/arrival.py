@@ -21,8 +21,11 @@ the rows still live, so a hot key can be cut into chunks of the sequence
   the chunk's live list). Its input is one row per chunk plus the leftovers,
   not the key's rows.
 
-The carry table is joined onto the rows on the partitioning of the first
-pass, so the rows are shuffled once for counting. Every part is exact.
+The carry comes back as plain rows (one "live through the chunk" count per
+chunk and one row per entry that dies inside it), sorted ahead of the
+chunk's own rows in the counting pass. Finding the leftovers costs one extra
+shuffle of (key, sequence, time); counting shuffles the rows once. Every
+part is exact.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.types import IntegralType
 
 from authwatch.functions.timecols import floor_bucket
 
@@ -46,7 +50,18 @@ def _group_keys(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
     return list(zip(*[pdf[c].tolist() for c in cols]))
 
 
+# Row kinds of the counting pass, in their sort order within a chunk.
+_LIVE_THROUGH, _DIES_INSIDE, _DATA = 0, 1, 2
+
+
 def _arrival_counter(columns, part_cols, window_col, time_col, count_col, fixed_window, carried):
+    """Count a partition sorted by (key, chunk[, kind], seq).
+
+    With carries, each chunk may start with `_LIVE_THROUGH` rows (`_n`
+    earlier entries that outlive the chunk) and `_DIES_INSIDE` rows (an
+    earlier entry's time, preloaded into the live list).
+    """
+
     def run(batches):
         current = None
         live: list[int] = []
@@ -58,26 +73,29 @@ def _arrival_counter(columns, part_cols, window_col, time_col, count_col, fixed_
             times = pdf[time_col].tolist()
             windows = [fixed_window] * n if fixed_window is not None else pdf[window_col].tolist()
             keys = _group_keys(pdf, part_cols)
-            if carried:
-                consts = pdf["_carry_const"].tolist()
-                dying = pdf["_carry_dying"].tolist()
+            kinds = pdf["_kind"].tolist() if carried else [_DATA] * n
+            extra = pdf["_n"].tolist() if carried else None
             counts = [0] * n
             for i in range(n):
                 if keys[i] != current:
                     current = keys[i]
                     live, base = [], 0
-                    if carried and dying[i] is not None:
-                        live = [int(t) for t in dying[i]]
-                        heapq.heapify(live)
-                        base = int(consts[i])
+                kind = kinds[i]
+                if kind == _LIVE_THROUGH:
+                    base += extra[i]
+                    continue
                 t = times[i]
                 heapq.heappush(live, t)
+                if kind == _DIES_INSIDE:
+                    continue
                 edge = t - windows[i]
                 while live and live[0] <= edge:
                     heapq.heappop(live)
                 counts[i] = len(live) + base
             out = pdf[columns].copy()
             out[count_col] = pd.Series(counts, dtype="int64", index=out.index)
+            if carried:
+                out = out[pdf["_kind"].to_numpy() == _DATA]
             yield out
 
     return run
@@ -89,6 +107,8 @@ def _carry_pass(state_cols):
     Input rows are a chunk summary (kind 0, `_x` = the chunk's largest time)
     followed by the chunk's leftovers (kind 1, `_x` = t + W, `_t` = t). An
     entry dies in the first chunk whose largest time reaches its `t + W`.
+    Output: per chunk, one `_LIVE_THROUGH` row counting the entries that
+    outlive it, and one `_DIES_INSIDE` row per entry that dies inside it.
     """
 
     def run(batches):
@@ -101,24 +121,28 @@ def _carry_pass(state_cols):
             kinds = pdf["_kind"].tolist()
             xs = pdf["_x"].tolist()
             ts = pdf["_t"].tolist()
-            rows, consts, dying = [], [], []
+            rows, out_kind, out_n, out_t = [], [], [], []
             for i in range(len(pdf)):
                 if keys[i] != current:
                     current = keys[i]
                     live = []
                 if kinds[i] == 0:
-                    dead = []
                     while live and live[0][0] <= xs[i]:
-                        dead.append(heapq.heappop(live)[1])
-                    if dead or live:
                         rows.append(i)
-                        consts.append(len(live))
-                        dying.append(dead)
+                        out_kind.append(_DIES_INSIDE)
+                        out_n.append(0)
+                        out_t.append(heapq.heappop(live)[1])
+                    if live:
+                        rows.append(i)
+                        out_kind.append(_LIVE_THROUGH)
+                        out_n.append(len(live))
+                        out_t.append(0)
                 else:
                     heapq.heappush(live, (xs[i], ts[i]))
             out = pdf.iloc[rows][[*state_cols, "_c"]].reset_index(drop=True)
-            out["_const"] = pd.Series(consts, dtype="int64")
-            out["_dying"] = pd.Series(dying, dtype="object")
+            out["_kind"] = pd.Series(out_kind, dtype="int32")
+            out["_n"] = pd.Series(out_n, dtype="int64")
+            out["_t"] = pd.Series(out_t, dtype="int64")
             yield out
 
     return run
@@ -160,15 +184,16 @@ def arrival_counts(
         return laid_out.mapInPandas(run, schema)
 
     t = F.col(time_us)
-    in_chunk = Window.partitionBy(*part).orderBy(seq)
-    windowed = prepared.withColumns(
-        {
-            "_after": F.max(t).over(in_chunk.rowsBetween(1, Window.unboundedFollowing)),
-            "_rn": F.row_number().over(in_chunk),
-        }
-    )
-    leftovers = windowed.where(F.col("_after").isNull() | (t + w > F.col("_after"))).select(
-        *state, "_c", F.lit(1).alias("_kind"), (t + w).alias("_x"), t.alias("_t")
+    # Latest arrivals first: the largest time after a row is a growing
+    # running frame (linear; a frame running to the partition's end would be
+    # re-aggregated for every row).
+    newest_first = Window.partitionBy(*part).orderBy(F.col(seq).desc())
+    after = F.max(t).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    leftovers = (
+        prepared.select(*part, seq, time_us, w.alias("_w"))
+        .withColumn("_after", after)
+        .where(F.col("_after").isNull() | (t + F.col("_w") > F.col("_after")))
+        .select(*state, "_c", F.lit(1).alias("_kind"), (t + F.col("_w")).alias("_x"), t.alias("_t"))
     )
     summaries = (
         prepared.groupBy(*part)
@@ -177,21 +202,39 @@ def arrival_counts(
     )
     carry_schema = T.StructType(
         [prepared.schema[c] for c in part]
-        + [T.StructField("_const", T.LongType()), T.StructField("_dying", T.ArrayType(T.LongType()))]
+        + [
+            T.StructField("_kind", T.IntegerType()),
+            T.StructField("_n", T.LongType()),
+            T.StructField("_t", T.LongType()),
+        ]
     )
     carries = (
         summaries.unionByName(leftovers)
         .repartition(*state)
         .sortWithinPartitions(*state, "_c", "_kind")
         .mapInPandas(_carry_pass(state), carry_schema)
-        .select(
-            *[F.col(c).alias(f"_carry{c}") for c in part],
-            F.col("_const").alias("_carry_const"),
-            F.col("_dying").alias("_carry_dying"),
-        )
     )
-    on = [windowed[c] == carries[f"_carry{c}"] for c in part]
-    joined = windowed.join(carries, on + [windowed["_rn"] == 1], "left")
-    laid_out = joined.sortWithinPartitions(*part, seq)
+
+    # Carry rows take the data rows' shape. Columns the counting pass reads
+    # get real values; integral payload columns get 0 rather than null, so a
+    # batch holding carry rows keeps them integral in pandas.
+    def filler(field: T.StructField):
+        if field.name == time_us:
+            return F.col("_t")
+        if field.name == seq or isinstance(field.dataType, IntegralType):
+            return F.lit(0).cast(field.dataType)
+        if field.name == window_col:
+            return F.lit(0).cast(field.dataType)
+        return F.lit(None).cast(field.dataType)
+
+    carry_rows = carries.select(
+        *[filler(f).alias(f.name) for f in df.schema.fields], *part, "_kind", "_n"
+    )
+    data_rows = prepared.select(*df.columns, *part, F.lit(_DATA).alias("_kind"), F.lit(0).cast("long").alias("_n"))
+    laid_out = (
+        data_rows.unionByName(carry_rows)
+        .repartition(*part)
+        .sortWithinPartitions(*part, "_kind", seq)
+    )
     run = _arrival_counter(df.columns, part, window_col, time_us, count_col, fixed, carried=True)
     return laid_out.mapInPandas(run, schema)
