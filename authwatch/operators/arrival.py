@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 from pyspark.sql.types import IntegralType
 
 from authwatch.functions.timecols import floor_bucket
+from authwatch.session import ARRIVAL_SPLIT_CONF, FROM_SESSION, split_setting
 
 # Default chunk of the arrival sequence for splitting hot keys: about four
 # million arrivals, so a key holding a third of all rows gets a task per
@@ -157,7 +158,7 @@ def arrival_counts(
     seq: str,
     groups: tuple[str, ...] = (),
     count_col: str = "count",
-    split_seq: int | None = DEFAULT_SPLIT_SEQ,
+    split_seq=FROM_SESSION,
 ) -> DataFrame:
     """Add `count_col`, the arrival-order trailing count of each row.
 
@@ -165,8 +166,10 @@ def arrival_counts(
     window_us: an int, or the name of a per-row long column (constant within
         a group, as for a rule index in `groups`).
     split_seq: length of the sequence chunks that split hot keys; None keeps
-        one task per key.
+        one task per key. By default the session setting
+        `authwatch.split.arrivals`, else DEFAULT_SPLIT_SEQ.
     """
+    split_seq = split_setting(df.sparkSession, ARRIVAL_SPLIT_CONF, split_seq, DEFAULT_SPLIT_SEQ)
     fixed = None if isinstance(window_us, str) else int(window_us)
     w = F.lit(fixed).cast("long") if fixed is not None else F.col(window_us).cast("long")
     chunk = F.lit(0).cast("long") if split_seq is None else floor_bucket(F.col(seq), int(split_seq))

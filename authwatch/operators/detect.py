@@ -22,6 +22,7 @@ from authwatch.operators.filters import failed_ssh_events
 from authwatch.operators.rules import BruteForceRule
 from authwatch.operators.scopes import SERIAL, Scope
 from authwatch.operators.trailing import DEFAULT_SPLIT_SECONDS, trailing_counts
+from authwatch.session import FROM_SESSION, TIME_SPLIT_CONF, split_setting
 
 ALERT_COLUMNS = ["strategy", "rule", "source_ip", "count", "window_seconds", "timestamp"]
 
@@ -41,6 +42,12 @@ def _alert_time(events: DataFrame, time_col: str) -> Column:
     return micros_to_seconds(F.col("_us"))
 
 
+def _split_us(events: DataFrame, split_seconds) -> int | None:
+    """Chunk length for hot keys, in microseconds (see `trailing_counts`)."""
+    seconds = split_setting(events.sparkSession, TIME_SPLIT_CONF, split_seconds, DEFAULT_SPLIT_SECONDS)
+    return None if seconds is None else seconds * MICROS
+
+
 def _lookup(values: list, index: Column, dtype: str) -> Column:
     """values[index] from a literal array; index is 0-based."""
     if len(values) == 1:
@@ -56,7 +63,7 @@ def detect_scopes(
     *,
     seq_col: str = "event_seq",
     time_col: str = "timestamp",
-    split_seconds: int | None = DEFAULT_SPLIT_SECONDS,
+    split_seconds=FROM_SESSION,
     keep: Sequence[str] = (),
     by: Sequence[str] = (),
 ) -> DataFrame:
@@ -125,7 +132,7 @@ def detect_scopes(
         window_us=_lookup(windows_us, ci, "long"),
         tiebreak=seq_col,
         bucket_us=bucket_len,
-        split_us=None if split_seconds is None else split_seconds * MICROS,
+        split_us=_split_us(events, split_seconds),
         groups=("_ci", *by),
         max_window_us=max(windows_us),
     )
@@ -177,7 +184,7 @@ def failure_counts(
     bucket_seconds: int | None = None,
     seq_col: str = "event_seq",
     time_col: str = "timestamp",
-    split_seconds: int | None = DEFAULT_SPLIT_SECONDS,
+    split_seconds=FROM_SESSION,
     count_col: str = "count",
 ) -> DataFrame:
     """Every failed SSH login with its trailing-window count of failures."""
@@ -191,7 +198,7 @@ def failure_counts(
         window_us=window_seconds * MICROS,
         tiebreak=seq_col,
         bucket_us=None if bucket_seconds is None else bucket_seconds * MICROS,
-        split_us=None if split_seconds is None else split_seconds * MICROS,
+        split_us=_split_us(events, split_seconds),
         count_col=count_col,
     )
     return counted.drop("_us")

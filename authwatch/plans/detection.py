@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authwatch.functions.timecols import MICROS, seconds_to_micros
-from authwatch.operators.arrival import DEFAULT_SPLIT_SEQ, arrival_counts
+from authwatch.operators.arrival import arrival_counts
 from authwatch.operators.comparison import strategy_comparison as compare_strategies
 from authwatch.operators.custom import SuccessAfterFailures, run_rule
 from authwatch.operators.detect import detect, detect_scopes, failure_counts
@@ -20,6 +20,7 @@ from authwatch.operators.trailing import trailing_counts
 from authwatch.plans.common import auth_events, run_dir, write_table
 from authwatch.sources.alert_log import append_alerts
 from authwatch.plans.common import alert_log_dir
+from authwatch.session import FROM_SESSION
 from authwatch.sources.tables import read_table
 
 ALERT_COLUMNS = ["rule", "source_ip", "count", "window_seconds", "timestamp"]
@@ -55,7 +56,7 @@ def brute_force_alerts_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _alerts(spark, data_dir, BruteForceRule(threshold=5, window_seconds=7 * 86400))
 
 
-def _arrival(events: DataFrame, window_seconds: int, split_seq: int | None = DEFAULT_SPLIT_SEQ) -> DataFrame:
+def _arrival(events: DataFrame, window_seconds: int, split_seq=FROM_SESSION) -> DataFrame:
     failures = failed_ssh(events).select(
         "event_seq", "source_ip", "timestamp", seconds_to_micros(F.col("timestamp")).alias("_us")
     )

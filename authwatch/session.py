@@ -1,5 +1,5 @@
-"""Where jobs write, and small file-system helpers that work on any Hadoop
-file system (local, HDFS, object stores).
+"""Where jobs write, how finely hot keys are split, and small file-system
+helpers that work on any Hadoop file system (local, HDFS, object stores).
 
 Jobs write under an output root: the session setting `authwatch.output.dir`
 when present, else an `authwatch` folder inside the cluster's shared
@@ -16,6 +16,37 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "authwatch.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+# Chunk lengths that split a hot key across tasks: seconds of event time for
+# trailing counts, arrivals (sequence numbers) for arrival-order counts.
+# Size them so a hot key's chunk holds a few million rows; "none" keeps one
+# task per key.
+TIME_SPLIT_CONF = "authwatch.split.seconds"
+ARRIVAL_SPLIT_CONF = "authwatch.split.arrivals"
+
+
+class _FromSession:
+    """Default of a split parameter: read the session setting."""
+
+    def __repr__(self) -> str:
+        return "FROM_SESSION"
+
+
+FROM_SESSION = _FromSession()
+
+
+def split_setting(spark: SparkSession, name: str, value, default: int | None) -> int | None:
+    """`value` unless it is FROM_SESSION; then the session setting `name`,
+    else `default`. A chunk length must be a positive integer."""
+    if value is FROM_SESSION:
+        raw = spark.conf.get(name, None)
+        if raw is None or not raw.strip():
+            return default
+        if raw.strip().lower() == "none":
+            return None
+        value = int(raw)
+    if value is not None and int(value) < 1:
+        raise ValueError(f"chunk length must be a positive integer, got {value}")
+    return None if value is None else int(value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
