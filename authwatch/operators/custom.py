@@ -4,11 +4,20 @@ A rule sees each event of one key in order and may emit one alert, of any
 shape it declares, per event. Spark partitions the events by key and sorts
 them; each task streams through its keys, so only one key's rule state is in
 memory at a time.
+
+Skew. A rule that declares a horizon H (its decision for an event at time t
+depends only on the key's events with time in [t - H, t]) is run per (key,
+time chunk) instead, with chunks of at least H. Each chunk first replays, as
+warm-up rows whose alerts are discarded, the events of the last H before it
+starts, so every decision sees the same events as in one pass over the key.
+A hot key then spreads over one task per chunk. A rule without a horizon
+keeps one task per key.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -17,6 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from authwatch.functions.timecols import MICROS, floor_bucket
+from authwatch.operators.detect import event_micros
+from authwatch.operators.trailing import DEFAULT_SPLIT_SECONDS
+from authwatch.session import FROM_SESSION, TIME_SPLIT_CONF, split_setting
+
 
 class StatefulRule:
     """Base class: subclass, set `name` and `alert_schema`, implement
@@ -25,6 +39,9 @@ class StatefulRule:
 
     name: str = "custom_rule"
     alert_schema: T.StructType = T.StructType([])
+    # Seconds of look-back a decision needs (events in [t - H, t]); None
+    # means the whole history of the key.
+    horizon_seconds: float | None = None
 
     def evaluate(self, event: dict) -> dict | None:
         raise NotImplementedError
@@ -42,26 +59,54 @@ def run_rule(
     *,
     key: str = "source_ip",
     order: Sequence[str] = ("timestamp", "event_seq"),
+    time_col: str = "timestamp",
+    split_seconds=FROM_SESSION,
 ) -> DataFrame:
-    """Apply `rule` to every key's events in `order`; one row per alert."""
+    """Apply `rule` to every key's events in `order`; one row per alert.
+
+    `order` must sort by `time_col` first when the rule has a horizon.
+    split_seconds: chunk length for rules with a horizon (at least the
+        horizon is used); by default the session setting
+        `authwatch.split.seconds`, else one hour. None keeps one task per key.
+    """
     schema = rule.alert_schema
     names = [f.name for f in schema.fields]
-    prepared = events.withColumns({"_kn": F.col(key).isNull(), "_kv": F.coalesce(F.col(key), F.lit(""))})
-    laid_out = prepared.repartition("_kn", "_kv").sortWithinPartitions("_kn", "_kv", *order)
     columns = events.columns
+    prepared = events.withColumns({"_kn": F.col(key).isNull(), "_kv": F.coalesce(F.col(key), F.lit(""))})
+    split = split_setting(events.sparkSession, TIME_SPLIT_CONF, split_seconds, DEFAULT_SPLIT_SECONDS)
+    horizon = rule.horizon_seconds
+    if horizon is None or split is None:
+        laid_out = prepared.withColumns({"_c": F.lit(0).cast("long"), "_warm": F.lit(False)})
+    else:
+        h_us = int(math.ceil(float(horizon) * MICROS))
+        c_us = max(int(split) * MICROS, h_us, 1)
+        us = event_micros(events, time_col)
+        chunk = floor_bucket(us, c_us)
+        # An event also warms up the next chunk when it lies within the
+        # horizon before that chunk's start.
+        copies = F.when(
+            us >= (chunk + 1) * F.lit(c_us) - F.lit(h_us),
+            F.array(F.struct(chunk.alias("c"), F.lit(False).alias("w")), F.struct((chunk + 1).alias("c"), F.lit(True).alias("w"))),
+        ).otherwise(F.array(F.struct(chunk.alias("c"), F.lit(False).alias("w"))))
+        laid_out = prepared.withColumn("_cw", F.explode(copies)).withColumns(
+            {"_c": F.col("_cw.c"), "_warm": F.col("_cw.w")}
+        ).drop("_cw")
+    group_cols = ["_kn", "_kv", "_c"]
+    laid_out = laid_out.repartition(*group_cols).sortWithinPartitions(*group_cols, *order)
 
     def run(batches):
         current = None
         instance = None
         for pdf in batches:
             out = []
-            group = list(zip(pdf["_kn"].tolist(), pdf["_kv"].tolist()))
+            group = list(zip(*[pdf[c].tolist() for c in group_cols]))
+            warm = pdf["_warm"].tolist()
             records = pdf[columns].to_dict("records")
-            for g, event in zip(group, records):
+            for g, w, event in zip(group, warm, records):
                 if g != current:
                     current, instance = g, rule.fresh()
                 alert = instance.evaluate(event)
-                if alert:
+                if alert and not w:
                     out.append({n: alert.get(n) for n in names})
             yield pd.DataFrame(out, columns=names)
 
@@ -92,6 +137,11 @@ class SuccessAfterFailures(StatefulRule):
     def params(self) -> dict:
         return {"threshold": self.threshold, "window_seconds": self.window_seconds, "name": self.name}
 
+    @property
+    def horizon_seconds(self) -> float:
+        # Failures older than the window are dropped before any decision.
+        return float(self.window_seconds)
+
     def evaluate(self, event: dict) -> dict | None:
         t = event.get("timestamp")
         if event.get("source_type") != "ssh" or t is None or pd.isna(t):
