@@ -29,3 +29,14 @@ def test_failure_filter_reaches_the_scan(spark, data_root):
 def test_backfill_reads_only_its_day(spark, data_root):
     plan = _plan(detection.backfill_alerts_for_day(spark, f"{data_root}/sf0.001"))
     assert "GreaterThanOrEqual(timestamp," in plan and "LessThan(timestamp," in plan
+
+
+def test_arrival_order_counts_partition_by_sequence_chunk(spark, data_root):
+    plan = _plan(detection.arrival_order_alerts(spark, f"{data_root}/sf0.001"))
+    assert "hashpartitioning(_kn" in plan and "_c#" in plan.split("hashpartitioning(_kn", 1)[1].split(")", 1)[0]
+
+
+def test_horizon_rule_partitions_by_time_chunk(spark, data_root):
+    plan = _plan(detection.custom_rule_alerts(spark, f"{data_root}/sf0.001"))
+    exchange = plan.split("hashpartitioning(", 1)[1].split(")", 1)[0]
+    assert "_kn" in exchange and "_c" in exchange
