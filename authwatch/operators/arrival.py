@@ -15,11 +15,16 @@ the rows still live, so a hot key can be cut into chunks of the sequence
 * A row that is still live at the end of its chunk (no later row of the chunk
   reaches `t + W`) is the only thing that crosses a boundary. It dies in the
   first later chunk whose largest time reaches `t + W`, or never.
-* A small per-key pass over those leftover rows and the per-chunk maxima
-  works out, for every chunk, how many earlier rows live through it (a
-  constant added to each count) and which ones die inside it (preloaded into
-  the chunk's live list). Its input is one row per chunk plus the leftovers,
-  not the key's rows.
+* Most leftovers die in the very next chunk: an equi-join on (key, chunk + 1)
+  with the per-chunk maxima settles those in parallel.
+* A per-key pass over the per-chunk maxima and the few leftovers that outlive
+  their next chunk works out, for every chunk, how many earlier rows live
+  through it (a constant added to each count) and which ones die inside it
+  (preloaded into the chunk's live list). Its input is one row per chunk plus
+  those leftovers, not the key's rows.
+
+Leftovers are about W / (event time a chunk spans) of the rows, so a chunk
+should span several windows of event time.
 
 The carry comes back as plain rows (one "live through the chunk" count per
 chunk and one row per entry that dies inside it), sorted ahead of the
@@ -198,11 +203,20 @@ def arrival_counts(
         .where(F.col("_after").isNull() | (t + F.col("_w") > F.col("_after")))
         .select(*state, "_c", F.lit(1).alias("_kind"), (t + F.col("_w")).alias("_x"), t.alias("_t"))
     )
-    summaries = (
-        prepared.groupBy(*part)
-        .agg(F.max(t).alias("_x"))
-        .select(*state, "_c", F.lit(0).alias("_kind"), "_x", F.col("_x").alias("_t"))
+    summaries = prepared.groupBy(*part).agg(F.max(t).alias("_m"))
+    next_max = summaries.select(*state, (F.col("_c") - 1).alias("_c"), F.col("_m").alias("_m_next"))
+    checked = leftovers.join(next_max, [*state, "_c"], "left")
+    dies_next = checked.where(F.col("_m_next") >= F.col("_x")).select(
+        *state,
+        (F.col("_c") + 1).alias("_c"),
+        F.lit(_DIES_INSIDE).alias("_kind"),
+        F.lit(0).cast("long").alias("_n"),
+        "_t",
+    )
+    outlive_next = checked.where(F.col("_m_next").isNull() | (F.col("_m_next") < F.col("_x"))).select(
+        *state, "_c", "_kind", "_x", "_t"
     )
+    chunk_rows = summaries.select(*state, "_c", F.lit(0).alias("_kind"), F.col("_m").alias("_x"), F.col("_m").alias("_t"))
     carry_schema = T.StructType(
         [prepared.schema[c] for c in part]
         + [
@@ -212,10 +226,11 @@ def arrival_counts(
         ]
     )
     carries = (
-        summaries.unionByName(leftovers)
+        chunk_rows.unionByName(outlive_next)
         .repartition(*state)
         .sortWithinPartitions(*state, "_c", "_kind")
         .mapInPandas(_carry_pass(state), carry_schema)
+        .unionByName(dies_next)
     )
 
     # Carry rows take the data rows' shape. Columns the counting pass reads
