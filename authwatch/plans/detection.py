@@ -128,7 +128,12 @@ def tumbling_missed_alerts(
         groups=("_g",),
         max_window_us=window_seconds * MICROS,
     )
-    paired = counted.groupBy("event_seq", "source_ip", "timestamp").agg(
+    # Only full-timeline counts that alert and bucket counts that do not can
+    # pair up, so the rest is dropped before the pairing shuffle.
+    candidates = counted.where(
+        ((F.col("_g") == 0) & (F.col("count") >= threshold)) | ((F.col("_g") == 1) & (F.col("count") < threshold))
+    )
+    paired = candidates.groupBy("event_seq", "source_ip", "timestamp").agg(
         F.max(F.when(F.col("_g") == 0, F.col("count"))).alias("full_count"),
         F.max(F.when(F.col("_g") == 1, F.col("count"))).alias("bucket_count"),
     )
