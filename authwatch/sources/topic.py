@@ -23,9 +23,15 @@ KAFKA_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 
 @dataclass(frozen=True)
 class KafkaTopic:
+    """A Kafka topic. A stream takes at most `max_offsets_per_trigger`
+    messages per micro-batch, so a replay from the earliest offset proceeds
+    in bounded steps and one address's rows in a micro-batch stay bounded
+    too; None takes everything available at once."""
+
     bootstrap_servers: str
     topic: str = TOPIC
     starting_offsets: str = "earliest"
+    max_offsets_per_trigger: int | None = 5_000_000
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:
@@ -58,14 +64,15 @@ def topic_stream(
 ) -> DataFrame:
     """The topic as a stream; a folder (or file) of message Parquet files, or Kafka."""
     if isinstance(source, KafkaTopic):
-        raw = (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", source.bootstrap_servers)
             .option("subscribe", source.topic)
             .option("startingOffsets", source.starting_offsets)
-            .load()
         )
-        return _from_kafka(raw)
+        if source.max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", int(source.max_offsets_per_trigger))
+        return _from_kafka(reader.load())
     return file_stream(spark, MESSAGE, source, max_files_per_trigger=max_files_per_trigger)
 
 
