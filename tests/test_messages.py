@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from authwatch.operators.normalize import ssh_events
-from authwatch.sources.messages import encode_events, split_messages
+from authwatch.sources.messages import encode_events, flag_messages, split_messages
 
 MSG = "msg_seq long, value string"
 
@@ -78,3 +78,15 @@ def test_every_message_lands_once(spark, data_root):
     events, rejects = split_messages(messages)
     assert events.count() + rejects.count() == messages.count()
     assert events.select("msg_seq").intersect(rejects.select("msg_seq")).count() == 0
+
+
+def test_truncated_after_a_readable_time_is_a_reject_on_both_paths(spark):
+    # Made-up message, cut off inside its nested object on purpose: the time
+    # is readable, but the message is not one complete JSON object.
+    value = '{"timestamp": 1773839553.075832, "source_ip": "10.0.0.9", "metadata": {"command": "x", "attack_type": '
+    df = spark.createDataFrame([(0, value), (1, '{"timestamp": 1773839553.5}')], MSG)
+    events, rejects = split_messages(df)
+    assert [r.msg_seq for r in events.collect()] == [1]
+    assert [r.msg_seq for r in rejects.collect()] == [0]
+    flagged = {r.msg_seq: r._ok for r in flag_messages(df).collect()}
+    assert flagged == {0: False, 1: True}
