@@ -26,12 +26,6 @@ WIRE_EVENT = T.StructType(
     [T.StructField("timestamp", T.StringType()) if f.name == "timestamp" else f for f in EVENT.fields]
 )
 
-# Parsing adds this field, set to the message text when the text is not one
-# complete JSON object (truncated, not an object, bad syntax). Without it,
-# fields read before a syntax error would survive as a partial event.
-MALFORMED = "_malformed_message"
-PARSED_WIRE_EVENT = T.StructType(WIRE_EVENT.fields + [T.StructField(MALFORMED, T.StringType())])
-
 # A JSON number that is epoch seconds (optionally signed, with a fraction or
 # an exponent).
 EPOCH_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
@@ -51,10 +45,16 @@ def wire_time(text: Column) -> Column:
 
 def _wire(messages: DataFrame, value_col: str) -> DataFrame:
     """Adds `_w`, the message as a wire struct, and `_t`, its event time:
-    null when the message is malformed or its time missing or unreadable."""
-    wire = F.from_json(F.col(value_col).cast("string"), PARSED_WIRE_EVENT, {"columnNameOfCorruptRecord": MALFORMED})
-    time = F.when(F.col("_w")[MALFORMED].isNull(), wire_time(F.col("_w.timestamp")))
-    return messages.withColumn("_w", wire).withColumn("_t", time)
+    null unless the message is one complete JSON object with a readable time.
+
+    The object test reads the whole text, so a message cut off after its
+    time is still a reject (the parser would otherwise keep the fields read
+    before the break). A field of the wrong type only reads as null.
+    """
+    text = F.col(value_col).cast("string")
+    is_object = F.json_object_keys(text).isNotNull()
+    time = F.when(is_object, wire_time(F.col("_w.timestamp")))
+    return messages.withColumn("_w", F.from_json(text, WIRE_EVENT)).withColumn("_t", time)
 
 
 def _event_columns() -> list[Column]:

@@ -90,3 +90,13 @@ def test_truncated_after_a_readable_time_is_a_reject_on_both_paths(spark):
     assert [r.msg_seq for r in rejects.collect()] == [0]
     flagged = {r.msg_seq: r._ok for r in flag_messages(df).collect()}
     assert flagged == {0: False, 1: True}
+
+
+def test_a_field_of_the_wrong_type_reads_as_null_on_its_own(spark):
+    # Made-up messages, each with one field of the wrong type.
+    values = ['{"timestamp": 1773839553.5, "dest_port": "2222", "source_ip": "10.0.0.9"}',
+              '{"timestamp": 1773839553.5, "exit_code": true, "source_ip": "10.0.0.9"}']
+    events, rejects = _split(spark, values)
+    got = sorted((r.msg_seq, r.dest_port, r.exit_code, r.source_ip) for r in events.collect())
+    assert got == [(0, None, None, "10.0.0.9"), (1, None, None, "10.0.0.9")]
+    assert rejects.count() == 0
