@@ -26,6 +26,10 @@ def _cell(v):
     if isinstance(v, pd.Timestamp):
         ts = v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
         return ("t", ts.value // 1000)
+    if isinstance(v, dict):
+        return ("r", tuple(_cell(x) for x in v.values()))
+    if isinstance(v, tuple):
+        return ("r", tuple(_cell(x) for x in v))
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, bool):
