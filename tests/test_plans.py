@@ -32,7 +32,12 @@ def test_backfill_reads_only_its_day(spark, data_root):
 
 
 def test_arrival_order_counts_partition_by_sequence_chunk(spark, data_root):
-    plan = _plan(detection.arrival_order_alerts(spark, f"{data_root}/sf0.001"))
+    # Small chunks, so the input spans several of them.
+    spark.conf.set("authwatch.split.arrivals", "301")
+    try:
+        plan = _plan(detection.arrival_order_alerts(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("authwatch.split.arrivals")
     assert "hashpartitioning(_kn" in plan and "_c#" in plan.split("hashpartitioning(_kn", 1)[1].split(")", 1)[0]
 
 
