@@ -75,6 +75,8 @@ def run_rule(
     prepared = events.withColumns({"_kn": F.col(key).isNull(), "_kv": F.coalesce(F.col(key), F.lit(""))})
     split = split_setting(events.sparkSession, TIME_SPLIT_CONF, split_seconds, DEFAULT_SPLIT_SECONDS)
     horizon = rule.horizon_seconds
+    if horizon is not None and split is not None and (not order or order[0] != time_col):
+        raise ValueError(f"a rule with a horizon needs events ordered by {time_col!r} first, got {list(order)}")
     if horizon is None or split is None:
         laid_out = prepared.withColumns({"_c": F.lit(0).cast("long"), "_warm": F.lit(False)})
     else:

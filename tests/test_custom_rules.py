@@ -57,3 +57,11 @@ def test_odd_tables_same_with_and_without_chunks(spark, data_root):
     chunked = _got(run_rule(events, rule, split_seconds=600))
     assert chunked == _got(run_rule(events, rule, split_seconds=None))
     assert len(chunked) > 0
+
+
+def test_a_horizon_needs_time_order(spark):
+    import pytest
+
+    rows = [("ssh", "a", "failure", 1.0)]
+    with pytest.raises(ValueError):
+        run_rule(auth_rows(spark, rows), SuccessAfterFailures(), order=("event_seq",), split_seconds=60)
