@@ -26,6 +26,11 @@ WIRE_EVENT = T.StructType(
     [T.StructField("timestamp", T.StringType()) if f.name == "timestamp" else f for f in EVENT.fields]
 )
 
+# Parsing adds this field, holding the text of a message the parser could
+# not read cleanly (bad syntax, not an object, or a field of the wrong type).
+FLAG = "_unreadable_message"
+FLAGGED_WIRE_EVENT = T.StructType(WIRE_EVENT.fields + [T.StructField(FLAG, T.StringType())])
+
 # A JSON number that is epoch seconds (optionally signed, with a fraction or
 # an exponent).
 EPOCH_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
@@ -52,9 +57,12 @@ def _wire(messages: DataFrame, value_col: str) -> DataFrame:
     before the break). A field of the wrong type only reads as null.
     """
     text = F.col(value_col).cast("string")
-    is_object = F.json_object_keys(text).isNotNull()
+    parsed = F.from_json(text, FLAGGED_WIRE_EVENT, {"columnNameOfCorruptRecord": FLAG})
+    # The parser flags syntax errors and wrong-typed fields alike; only the
+    # rare flagged messages are read again to tell the two apart.
+    is_object = F.col("_w")[FLAG].isNull() | F.json_object_keys(text).isNotNull()
     time = F.when(is_object, wire_time(F.col("_w.timestamp")))
-    return messages.withColumn("_w", F.from_json(text, WIRE_EVENT)).withColumn("_t", time)
+    return messages.withColumn("_w", parsed).withColumn("_t", time)
 
 
 def _event_columns() -> list[Column]:
