@@ -74,3 +74,14 @@ def test_carries_cross_several_chunks(spark):
     expected = reference(rows, 60)
     for split in (1, 2, 3, 5, None):
         assert _counts(_arrival(auth_rows(spark, rows), 60, split_seq=split)) == expected
+
+
+def test_physical_order_and_partitions_do_not_matter(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from authwatch.plans.common import auth_events
+
+    events = auth_events(spark, f"{data_root}/odd")
+    shuffled = events.repartition(7, F.rand(3)).sortWithinPartitions(F.rand(5))
+    for split in (101, None):
+        assert _counts(_arrival(shuffled, 60, split_seq=split)) == _counts(_arrival(events, 60, split_seq=split))
