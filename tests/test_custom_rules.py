@@ -65,3 +65,12 @@ def test_a_horizon_needs_time_order(spark):
     rows = [("ssh", "a", "failure", 1.0)]
     with pytest.raises(ValueError):
         run_rule(auth_rows(spark, rows), SuccessAfterFailures(), order=("event_seq",), split_seconds=60)
+
+
+def test_chunked_rule_ignores_physical_order(spark, data_root):
+    from pyspark.sql import functions as F
+
+    events = auth_events(spark, f"{data_root}/odd").where("timestamp IS NOT NULL")
+    shuffled = events.repartition(5, F.rand(11)).sortWithinPartitions(F.rand(13))
+    rule = SuccessAfterFailures(threshold=3, window_seconds=300.0)
+    assert _got(run_rule(shuffled, rule, split_seconds=600)) == _got(run_rule(events, rule, split_seconds=600))
