@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from authwatch.llm.common import documents, stored
 
 BANDS, ROWS = 42, 6
+DRAWN_HUBS = 8
 _MEMO = 1_000_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
 
@@ -206,7 +207,7 @@ def linked_groups(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -
     turn = 0
     while True:
         # The first hub of a band is its smallest document, the second the one
-        # with most links so far, and later ones are drawn.
+        # with most links so far; after that, several are drawn.
         rank = (F.lit(0), F.coalesce("degree", F.lit(0)))[turn] if turn < 2 else F.xxhash64(F.lit(turn), "doc_id")
         placed = (
             members.join(groups, "doc_id", "left")
@@ -214,8 +215,8 @@ def linked_groups(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -
             .select("key", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root"), rank.alias("rank"))
         )
         hub = F.max(F.struct("rank", (-F.col("doc_id")).alias("last"), "root", "n_shingles")).alias("hub")
-        hubs = placed.groupBy("key").agg(hub, F.min("root").alias("low"), F.max("root").alias("high"))
-        hubs = hubs.where("low < high").select(
+        side = F.lit(0) if turn < 2 else F.pmod("rank", F.lit(DRAWN_HUBS))
+        hubs = placed.groupBy("key", side.alias("side")).agg(hub).select(
             "key", (-F.col("hub.last")).alias("b"), F.col("hub.root").alias("b_root"), F.col("hub.n_shingles").alias("b_size")
         )
         small, large = F.least("n_shingles", "b_size"), F.greatest("n_shingles", "b_size")
