@@ -212,7 +212,11 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     return with_text(out, F.coalesce("_new.text", "text")).drop("_new")
 
 
+def session_key(spark: SparkSession) -> str:
+    """The session setting `authwatch.pseudonym.key`; set your own in production."""
+    return spark.conf.get("authwatch.pseudonym.key", "authwatch")
+
+
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and how many values changed."""
-    key = spark.conf.get("authwatch.pseudonym.key", "authwatch")
-    return pseudonymize(documents(spark, data_dir), key).select("doc_id", "text", "n_replaced")
+    return pseudonymize(documents(spark, data_dir), session_key(spark)).select("doc_id", "text", "n_replaced")
