@@ -105,7 +105,7 @@ def common_prefix_groups(data: np.ndarray, length: int) -> tuple[np.ndarray, np.
         key = (key << np.uint64(8)) | padded[i : i + n]
     known = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         fresh = np.concatenate(([0], np.cumsum(key[order][1:] != key[order][:-1])))
         if known >= length or fresh[-1] == n - 1:
             break
@@ -117,18 +117,24 @@ def common_prefix_groups(data: np.ndarray, length: int) -> tuple[np.ndarray, np.
         known *= 2
 
     before = data[order - 1]  # the Burrows-Wheeler transform
-    back = np.empty(n, dtype=np.int64)  # from a suffix to the one a byte longer
+    back = np.empty(n, dtype=np.int32)  # from a suffix to the one a byte longer
     back[np.argsort(before, kind="stable")] = np.arange(n)
     heads = data[order]
     ended = np.zeros(n + 1, dtype=bool)  # ended[i]: suffix i shares less than `length` bytes with i - 1
     ended[[0, n]] = True
-    members, group = np.arange(n), np.zeros(n, dtype=np.int64)
-    number = np.empty(n, dtype=np.int64)
+    members, group = np.arange(n, dtype=np.int32), np.zeros(n, dtype=np.int32)
+    number = np.empty(n, dtype=np.int32)
+    present = np.zeros(n, dtype=bool)
     for _ in range(length):
         # Suffixes with one prefix, each a byte longer, form one run per byte.
         longer = back[members]
         number[longer] = group
-        longer.sort()
+        if len(longer) > n // 30:  # marking and reading off beats sorting
+            present[longer] = True
+            longer = np.flatnonzero(present).astype(np.int32)
+            present[longer] = False
+        else:
+            longer.sort()
         group = number[longer]
         last = np.ones(len(longer), dtype=bool)
         last[:-1] = (group[1:] != group[:-1]) | (heads[longer[1:]] != heads[longer[:-1]])
@@ -136,7 +142,8 @@ def common_prefix_groups(data: np.ndarray, length: int) -> tuple[np.ndarray, np.
         new = ~ended[longer[ends] + 1]
         ended[longer[ends] + 1] = True
         runs = np.diff(np.concatenate(([-1], ends)))
-        members, group = longer[np.repeat(new, runs)], np.repeat(np.arange(len(ends)), runs)[np.repeat(new, runs)]
+        members = longer[np.repeat(new, runs)]
+        group = np.repeat(np.arange(new.sum(), dtype=np.int32), runs[new])
         if not len(members):
             break
     return order, np.flatnonzero(ended[:n])
@@ -216,7 +223,7 @@ def _searched(pieces: DataFrame, length: int, block_bytes: int) -> DataFrame:
     return sorted_.mapInArrow(search, "doc_id long, start long, size long")
 
 
-def find_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 2_000_000) -> DataFrame:
+def find_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 300_000) -> DataFrame:
     """Byte ranges of `text` covered by strings that occur earlier.
 
     docs: `doc_id` (unique integer), `text`. length: bytes of the shortest
