@@ -173,7 +173,7 @@ def _filed(docs: DataFrame, length: int) -> DataFrame:
             begin = 0
             while begin < len(texts):
                 end, held = begin, 0
-                while end < len(texts) and (held == 0 or held < 4_000_000):
+                while end < len(texts) and (held == 0 or held < 2_000_000):
                     held += len(texts[end])
                     end += 1
                 found = stretches(texts[begin:end], length)

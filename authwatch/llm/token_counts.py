@@ -68,7 +68,7 @@ class TokenCounter:
 def content_digest(text: Column, by_word: bool) -> Column:
     """Digest of what a count depends on: for a tokenizer that drops white
     space, the words; otherwise the whole text."""
-    content = F.regexp_replace(F.trim(text), r"[\x20\x09-\x0D]+", " ") if by_word else text
+    content = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")) if by_word else text
     return F.unhex(F.sha2(content, 256))
 
 
