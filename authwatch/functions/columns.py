@@ -42,3 +42,16 @@ def stable_uuid(*parts: Column, namespace: str = "authwatch") -> Column:
         F.substring(h, 17, 4),
         F.substring(h, 21, 12),
     )
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether `text` is exactly one complete, valid JSON object; false for null.
+
+    Parsers stop behind the first value they can read. As the only element of
+    an array, followed by one more field, the text must be valid to its end.
+    """
+    framed = F.concat(F.lit('{"only":['), text, F.lit('],"closed":true}'))
+    options = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"}
+    read = F.from_json(framed, "only array<string>, closed boolean, broken string", options)
+    single = read["broken"].isNull() & read["closed"] & (F.size(read["only"]) == 1)
+    return F.coalesce(single & F.json_object_keys(text).isNotNull(), F.lit(False))

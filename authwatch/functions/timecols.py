@@ -44,5 +44,7 @@ def floor_bucket(value: Column, divisor) -> Column:
 
 def iso_utc(ts: Column) -> Column:
     """ISO-8601 text in UTC with microseconds and a '+00:00' offset."""
-    utc = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+    # The JSON writer takes its own time zone. A detour through the session's
+    # local time would be an hour off where clocks change.
+    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+    return F.get_json_object(F.to_json(F.struct(ts.alias("t")), options), "$.t")

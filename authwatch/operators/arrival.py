@@ -175,12 +175,6 @@ def arrival_counts(
         `authwatch.split.arrivals`, else DEFAULT_SPLIT_SEQ.
     """
     split_seq = split_setting(df.sparkSession, ARRIVAL_SPLIT_CONF, split_seq, DEFAULT_SPLIT_SEQ)
-    if split_seq is not None:
-        # Two scalars decide the plan: when every row falls into one chunk,
-        # nothing crosses a boundary and the single pass is exact.
-        lo, hi = df.select(F.min(seq), F.max(seq)).first()
-        if lo is None or lo // split_seq == hi // split_seq:
-            split_seq = None
     fixed = None if isinstance(window_us, str) else int(window_us)
     w = F.lit(fixed).cast("long") if fixed is not None else F.col(window_us).cast("long")
     chunk = F.lit(0).cast("long") if split_seq is None else floor_bucket(F.col(seq), int(split_seq))

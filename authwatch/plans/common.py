@@ -39,10 +39,10 @@ def write_flagged(
     spark = flagged.sparkSession
     cols = list(dict.fromkeys([*good_cols, *bad_cols]))
     status = F.when(F.col(ok_col), F.lit("ok")).otherwise(F.lit("rejected"))
-    flagged.select(*cols, status.alias(STATUS_COL)).write.mode("errorifexists").partitionBy(STATUS_COL).parquet(path)
-    back = spark.read.parquet(path)
-    if STATUS_COL not in back.columns:
-        back = back.withColumn(STATUS_COL, F.lit(None).cast("string"))
+    rows = flagged.select(*cols, status.alias(STATUS_COL))
+    rows.write.mode("errorifexists").partitionBy(STATUS_COL).parquet(path)
+    # An empty input leaves no file to take the schema from.
+    back = spark.read.schema(rows.schema).parquet(path)
     good = back.where(F.col(STATUS_COL) == "ok").select(*good_cols)
     bad = back.where(F.col(STATUS_COL) == "rejected").select(*bad_cols)
     return good, bad

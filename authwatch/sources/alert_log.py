@@ -1,8 +1,9 @@
 """The JSON Lines alert log: append stamped alerts, read lines back.
 
-The log is a folder of JSON Lines part files; every append adds new files
-and never rewrites old ones, so many runs can share one log. Each line is one
-flat object: `logged_at`, `strategy`, then the alert's own fields.
+The log is a folder of JSON Lines files. Every append writes a subfolder of its
+own, so runs that append at the same time share nothing and the log is never
+listed. Each line is one flat object: `logged_at`, `strategy`, then the alert's
+own fields.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from authwatch.functions.columns import is_json_object
 from authwatch.schemas import ALERT, LOGGED_ALERT, LOGGED_ALERT_FIELDS
-from authwatch.session import delete_own_files, list_data_files
+from authwatch.session import delete_own_files, list_data_files, run_id
 
 # Write every field, nulls as JSON null, and leave no _SUCCESS marker.
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -51,19 +53,12 @@ def append_alerts(
     strategy: stamp label; None when `alerts` already carries `strategy`.
     The folder is created when absent. With no alerts no file is left behind.
     """
-    spark = alerts.sparkSession
     if strategy is not None or "logged_at" not in alerts.columns:
         alerts = stamp_alerts(alerts, strategy if strategy is not None else "", logged_at)
-    before = set(list_data_files(spark, log_dir))
-    alerts.write.mode("append").options(**_WRITE_OPTIONS).json(log_dir)
-    written = {p: n for p, n in list_data_files(spark, log_dir).items() if p not in before}
-    empty = [p for p, n in written.items() if n == 0]
-    delete_own_files(spark, empty)
-    files = sorted(p for p in written if p not in empty)
-    schema = alerts.schema
-    if not files:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(files)
+    own = f"{log_dir.rstrip('/')}/{run_id()}"
+    alerts.write.mode("errorifexists").options(**_WRITE_OPTIONS).json(own)
+    delete_own_files(alerts.sparkSession, [p for p, n in list_data_files(alerts.sparkSession, own).items() if n == 0])
+    return alerts.sparkSession.read.schema(alerts.schema).json(own)
 
 
 def parse_log_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -75,8 +70,7 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame
     Repeated lines stay separate rows.
     """
     raw = F.col(line_col)
-    is_object = F.json_object_keys(raw).isNotNull()
-    flagged = lines.withColumn("_ok", F.coalesce(is_object, F.lit(False)))
+    flagged = lines.withColumn("_ok", is_json_object(raw))
     good = flagged.where("_ok").drop("_ok")
     parsed = F.from_json(raw, LOGGED_ALERT)
     others = [c for c in lines.columns if c != line_col]
@@ -92,13 +86,13 @@ def flag_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.select(
         "*",
         *[parsed[f].alias(f) for f in LOGGED_ALERT_FIELDS if f not in lines.columns],
-        F.coalesce(F.json_object_keys(raw).isNotNull(), F.lit(False)).alias("_ok"),
+        is_json_object(raw).alias("_ok"),
     )
 
 
 def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     """Physical lines of a log folder with the file each came from."""
-    return spark.read.text(log_dir).select(
+    return spark.read.option("recursiveFileLookup", "true").text(log_dir).select(
         F.input_file_name().alias("file_path"), F.col("value").alias("line")
     )
 

@@ -1,8 +1,7 @@
 """JSON messages of the event topic: decode into events, encode from events.
 
-Decoding parses each message once with the event schema; a missing key and
-a JSON null both read as null. A message
-that is not a JSON object, or whose event time is missing or unreadable,
+A missing key and a JSON null both read as null. A message that is not exactly
+one JSON object, or whose event time is missing or unreadable,
 cannot be placed in any window and goes to the rejects instead.
 """
 
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from authwatch.functions.columns import outcome_from_success
+from authwatch.functions.columns import is_json_object, outcome_from_success
 from authwatch.functions.timecols import iso_utc, seconds_to_micros
 from authwatch.schemas import EVENT, EVENT_FIELDS
 
@@ -26,43 +25,40 @@ WIRE_EVENT = T.StructType(
     [T.StructField("timestamp", T.StringType()) if f.name == "timestamp" else f for f in EVENT.fields]
 )
 
-# Parsing adds this field, holding the text of a message the parser could
-# not read cleanly (bad syntax, not an object, or a field of the wrong type).
-FLAG = "_unreadable_message"
-FLAGGED_WIRE_EVENT = T.StructType(WIRE_EVENT.fields + [T.StructField(FLAG, T.StringType())])
-
 # A JSON number that is epoch seconds (optionally signed, with a fraction or
 # an exponent).
 EPOCH_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 
 
-def wire_time(text: Column) -> Column:
-    """The `timestamp` field: a JSON number is epoch seconds, text is ISO-8601.
+# Text times carry date, time and offset; less would depend on the reader's day.
+ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)$"
+
+
+def wire_time(message: Column, text: Column) -> Column:
+    """The `timestamp` field: a JSON number is epoch seconds, text is ISO-8601
+    with an offset or Z. Anything else, such as a number in quotes, is null.
 
-    The numeric reading is tried first, because text like "2024" would also
-    read as a year. A number reaches us through a double, whose spacing near
-    today's epoch is about 0.24 microseconds, so rounding to the nearest
-    microsecond recovers a time written with up to six decimals exactly.
+    text: the field as the message's text parser reads it. A number reaches us
+    through a double, whose spacing near today's epoch is about 0.24
+    microseconds, so rounding to the nearest microsecond recovers a time
+    written with up to six decimals exactly.
     """
-    as_number = F.timestamp_micros(seconds_to_micros(text.try_cast("double")))
-    return F.when(text.rlike(EPOCH_NUMBER), as_number).otherwise(text.try_cast("timestamp"))
+    number = F.from_json(message, "timestamp double")["timestamp"]
+    as_number = F.timestamp_micros(seconds_to_micros(number))
+    return F.when(text.rlike(EPOCH_NUMBER), as_number).when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
 
 
 def _wire(messages: DataFrame, value_col: str) -> DataFrame:
     """Adds `_w`, the message as a wire struct, and `_t`, its event time:
     null unless the message is one complete JSON object with a readable time.
 
-    The object test reads the whole text, so a message cut off after its
-    time is still a reject (the parser would otherwise keep the fields read
-    before the break). A field of the wrong type only reads as null.
+    The object test reads the whole text, so a message cut off after its time
+    or followed by anything else is a reject. A field of the wrong type only
+    reads as null.
     """
     text = F.col(value_col).cast("string")
-    parsed = F.from_json(text, FLAGGED_WIRE_EVENT, {"columnNameOfCorruptRecord": FLAG})
-    # The parser flags syntax errors and wrong-typed fields alike; only the
-    # rare flagged messages are read again to tell the two apart.
-    is_object = F.col("_w")[FLAG].isNull() | F.json_object_keys(text).isNotNull()
-    time = F.when(is_object, wire_time(F.col("_w.timestamp")))
-    return messages.withColumn("_w", parsed).withColumn("_t", time)
+    time = F.when(is_json_object(text), wire_time(text, F.col("_w.timestamp")))
+    return messages.withColumn("_w", F.from_json(text, WIRE_EVENT)).withColumn("_t", time)
 
 
 def _event_columns() -> list[Column]:

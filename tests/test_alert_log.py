@@ -1,6 +1,7 @@
 """The alert log: appends, read-back and line parsing."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -34,8 +35,22 @@ def test_no_alerts_writes_no_file(spark, scratch):
     log = os.path.join(scratch, "log-empty")
     alerts = detect(failures(spark, [0, 1]), BruteForceRule(5, 60))
     assert append_alerts(alerts, log, "serial").count() == 0
-    files = [f for f in os.listdir(log) if not f.startswith((".", "_"))] if os.path.exists(log) else []
+    files = [f for _, _, names in os.walk(log) for f in names if not f.startswith((".", "_"))]
     assert files == []
+    assert read_alert_log(spark, log).count() == 0
+
+
+def test_appends_at_the_same_time_keep_all_rows(spark, scratch):
+    log = os.path.join(scratch, "log-together")
+
+    def append(job: int) -> tuple[int, int]:
+        rows = spark.range(20_000).select(F.lit(float(job)).alias("logged_at"), F.lit(f"job{job}").alias("strategy"))
+        got = append_alerts(rows.repartition(8), log)
+        return got.count(), got.where(F.col("strategy") == f"job{job}").count()
+
+    with ThreadPoolExecutor(4) as jobs:
+        assert list(jobs.map(append, range(8))) == [(20_000, 20_000)] * 8
+    assert read_alert_log(spark, log).count() == 160_000
 
 
 def test_null_fields_are_written(spark, scratch):
@@ -62,10 +77,14 @@ def test_line_parsing(spark):
         "",
         '{"logged_at": 17724708',
         "[1]",
+        '{"source_ip": "a"}{"source_ip": "b"}',
+        '{"source_ip": "a"} and more',
+        "{'source_ip': 'a'}",
+        '{"source_ip": "a"}]}',
     ]
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     good, bad = parse_log_lines(df)
     assert sorted(r.line_id for r in good.collect()) == [0, 1, 2, 3]
-    assert sorted(r.line_id for r in bad.collect()) == [4, 5, 6]
+    assert sorted(r.line_id for r in bad.collect()) == [4, 5, 6, 7, 8, 9, 10]
     first = good.where("line_id = 0").collect()[0]
     assert (first["count"], first.window_seconds, first.timestamp) == (5, 60, 2.5)

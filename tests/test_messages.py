@@ -1,8 +1,11 @@
 """Decoding and encoding topic messages."""
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
+from authwatch.functions.timecols import iso_utc
 from authwatch.operators.normalize import ssh_events
 from authwatch.sources.messages import encode_events, flag_messages, split_messages
 
@@ -100,3 +103,38 @@ def test_a_field_of_the_wrong_type_reads_as_null_on_its_own(spark):
     got = sorted((r.msg_seq, r.dest_port, r.exit_code, r.source_ip) for r in events.collect())
     assert got == [(0, None, None, "10.0.0.9"), (1, None, None, "10.0.0.9")]
     assert rejects.count() == 0
+
+
+def test_only_whole_objects_with_a_full_time_are_events(spark):
+    # Made-up messages; only the first four are valid.
+    values = [
+        '{"timestamp": 1772000000.25}',
+        '{"timestamp": "2026-03-08T02:30:00.5+00:00"}',
+        '{"timestamp": "2026-03-08T02:30:00Z", "source_ip": 5}',
+        '{"timestamp": "2026-03-08T02:30:00-05:00"}',
+        '{"timestamp": 1772000000} trailing',
+        '{"timestamp": 1772000000}{"timestamp": 1772000000}',
+        "{'timestamp': 1772000000}",
+        '{"timestamp": "1772000000"}',
+        '{"timestamp": "2024"}',
+        '{"timestamp": "12:30"}',
+        '{"timestamp": "2026-03-08T02:30:00"}',
+    ]
+    messages = spark.createDataFrame(list(enumerate(values)), "msg_seq long, value string")
+    events, rejects = split_messages(messages)
+    assert sorted(r.msg_seq for r in events.collect()) == [0, 1, 2, 3]
+    assert sorted(r.msg_seq for r in rejects.collect()) == list(range(4, len(values)))
+
+
+def test_times_are_written_in_utc_whatever_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # The hour that New York's clocks skip, and the one they repeat.
+        times = [1772937000, 1793511000, 1793514600]
+        df = spark.createDataFrame([(t,) for t in times], "t long").select(iso_utc(F.timestamp_seconds("t")).alias("t"))
+        got = [r.t for r in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = [datetime.fromtimestamp(t, timezone.utc).isoformat(timespec="microseconds") for t in times]
+    assert got == expected
