@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from authwatch.operators import sessions
 from authwatch.plans.common import run_dir, write_flagged
 from authwatch.schemas import LOGGED_ALERT_FIELDS
 from authwatch.sources.alert_log import alerts_for_source as for_source
@@ -42,3 +43,13 @@ def alerts_for_source(spark: SparkSession, data_dir: str, source_ip: str = WATCH
 def alerts_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged alerts per address across the whole log."""
     return per_source(parse_log_lines(_lines(spark, data_dir))[0])
+
+
+def attack_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged alerts as attack sessions, parted by half an hour without alerts."""
+    return sessions.attack_sessions(parse_log_lines(_lines(spark, data_dir))[0])
+
+
+def alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts and attacking addresses per hour and strategy, for a dashboard."""
+    return sessions.alert_timeline(parse_log_lines(_lines(spark, data_dir))[0])
