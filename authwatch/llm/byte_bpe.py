@@ -28,7 +28,8 @@ from authwatch.llm.common import documents
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space beside other white space, where cutting at spaces would differ.
 _UNEVEN = regex.compile(r"[\s\x1c-\x1f] (?:[\s\x1c-\x1f]|\Z)")
-_MEMO = 1_000_000
+# Remembered matches and words; texts that are taken apart at a time.
+_MEMO, _AT_ONCE = 300_000, 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -192,6 +193,11 @@ class TextCoder:
         return [b"".join((*map(piece_ids, h), *map(word_ids, w))) for h, w in zip(heads, words)]
 
 
+def _slices(batch: pa.Array) -> Iterator[list]:
+    for start in range(0, len(batch), _AT_ONCE):
+        yield batch.slice(start, _AT_ONCE).to_pylist()
+
+
 def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
     """Ids of a text as array<int>; none for null."""
 
@@ -199,7 +205,7 @@ def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = TextCoder(ranks)
         for batch in batches:
-            packed = coder.encode(batch.to_pylist())
+            packed = [x for texts in _slices(batch) for x in coder.encode(texts)]
             ids = np.frombuffer(b"".join(packed), dtype=np.int32)
             ends = np.cumsum([0, *map(len, packed)]) // ids.itemsize
             yield pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), pa.array(ids))
@@ -214,7 +220,8 @@ def decoded_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {i: token for token, i in ranks.items()}
         for batch in batches:
-            texts = (None if row is None else b"".join(map(tokens.__getitem__, row)) for row in batch.to_pylist())
+            rows = (row for part in _slices(batch) for row in part)
+            texts = [None if row is None else b"".join(map(tokens.__getitem__, row)) for row in rows]
             yield pa.array(texts, type=pa.binary())
 
     return decode(ids)

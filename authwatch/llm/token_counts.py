@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from authwatch.llm.common import documents, work_folder
 
 CACHE_SCHEMA = "version string, digest binary, n_tokens long"
-_MEMO = 1_000_000
+_MEMO, _AT_ONCE = 500_000, 500
 
 
 def tokenizer_version(path: str) -> str:
@@ -100,7 +100,7 @@ def count_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(tokenizer, by_word)
-        for batch in batches:
+        for batch in (whole.slice(i, _AT_ONCE) for whole in batches for i in range(0, len(whole), _AT_ONCE)):
             counts = pa.array(counter.count(batch["text"].to_pylist()), type=pa.int64())
             yield pa.record_batch([pa.array([version] * len(counts), type=pa.string()), batch["digest"], counts], names=["version", "digest", "n_tokens"])
 
