@@ -16,8 +16,10 @@ import os
 from array import array
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ from authwatch.llm.common import documents
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space beside other white space, where cutting at spaces would differ.
 _UNEVEN = regex.compile(r"[\s\x1c-\x1f] (?:[\s\x1c-\x1f]|\Z)")
-# Remembered matches and words; texts that are taken apart at a time.
-_MEMO, _AT_ONCE = 300_000, 500
+# Remembered matches and words, and pairs of tokens; texts taken apart at a time.
+_MEMO, _TRIED, _AT_ONCE = 300_000, 1_000_000, 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,7 +46,15 @@ class PrefixCoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
-        self._stays: dict[tuple[bytes, bytes], bool] = {}
+        # Finds all tokens that end at a place, the longest first; with each go
+        # the tokens it was tried behind. Latin-1 gives a character per byte.
+        self._endings = ahocorasick.Automaton()
+        self._tried: list[dict[bytes, bool]] = []
+        for token in ranks:
+            self._tried.append({})
+            self._endings.add_word(token.decode("latin-1"), (token, len(token), self._tried[-1]))
+        self._endings.make_automaton()
+        self._n_tried = 0
         self._edges: dict[bytes, tuple[list, list] | None] = {b"": ([], [])}
 
     def merged(self, data: bytes, below: float = float("inf")) -> list[bytes]:
@@ -87,9 +97,6 @@ class PrefixCoder:
                     rank = self.ranks.get(a + b, never)
                     if rank < a_end and rank <= b_end and rank < never:
                         fits = False
-        if len(self._stays) > _MEMO:
-            self._stays.clear()
-        self._stays[before, token] = fits
         return fits
 
     def extend(self, data: bytes, last: list[bytes], stop: int | None = None) -> None:
@@ -97,18 +104,28 @@ class PrefixCoder:
 
         last: `last[n]` is the last token of the first n bytes; starts as [b""].
         """
-        ranks, stays, longest = self.ranks, self._stays, self.longest
-        for end in range(len(last), (len(data) if stop is None else stop) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = data[start:end]
-                if token in ranks:
-                    before = last[start]
-                    fits = stays.get((before, token))
-                    if fits or fits is None and self._fits(before, token):
-                        last.append(token)
-                        break
-            else:
-                raise ValueError(f"no token for byte {data[end - 1]}")
+        stop = len(data) if stop is None else stop
+        first = max(0, len(last) - self.longest)
+        end = len(last)
+        for at, (token, length, tried) in self._endings.iter(data[first:stop].decode("latin-1")):
+            at += first + 1
+            if at == end:
+                before = last[at - length]
+                fits = tried.get(before)
+                if fits is None:
+                    fits = tried[before] = self._fits(before, token)
+                    self._n_tried += 1
+                if fits:
+                    last.append(token)
+                    end += 1
+            elif at > end:
+                break
+        if end <= stop:
+            raise ValueError(f"no token for byte {data[end - 1]}")
+        if self._n_tried > _TRIED:
+            for tried in self._tried:
+                tried.clear()
+            self._n_tried = 0
 
     def edited(self, old: bytes, last: list[bytes], at: int, removed: int, added: bytes) -> tuple[bytes, list[bytes]]:
         """Replace `removed` bytes at `at` by `added`; `last` is that of `old`.
@@ -182,7 +199,10 @@ class TextCoder:
             head, *rest = [text] if _UNEVEN.search(text) else text.split(" ")
             heads.append(self._split(head))
             words.append(rest)
-        new_words = {w: self._split(" " + w) for w in set().union(*words).difference(self._spaced)}
+        new_words = {
+            w: [" " + w] if w.isascii() and w.isalpha() else self._split(" " + w)
+            for w in set().union(*words).difference(self._spaced)
+        }
         new = set().union(*heads, *new_words.values()).difference(self._pieces)
         order = sorted(piece.encode() for piece in new)
         for piece, ids in zip(order, self._coder.encode_sorted(order)):
@@ -213,16 +233,30 @@ def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
     return encode(F.coalesce(text, F.lit("")))
 
 
+def _joined(rows: pa.ListArray, vocabulary: pa.Array) -> pa.Array:
+    """The bytes of each row of ids; null for a null row."""
+    found = vocabulary.take(rows.flatten())
+    if found.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    # The tokens lie in one buffer already; rows only need its borders.
+    starts = np.zeros(len(found) + 1, dtype=np.int64)
+    np.cumsum(pc.binary_length(found), out=starts[1:])
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])
+    data = found.buffers()[2] if len(found) else b""
+    whole = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(starts[ends].astype(np.int32)), pa.py_buffer(data)])
+    return pc.if_else(rows.is_valid(), whole, None)
+
+
 def decoded_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that an array of ids stands for; null for null."""
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {i: token for token, i in ranks.items()}
+        tokens = dict(zip(ranks.values(), ranks))
+        vocabulary = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], type=pa.binary())
         for batch in batches:
-            rows = (row for part in _slices(batch) for row in part)
-            texts = [None if row is None else b"".join(map(tokens.__getitem__, row)) for row in rows]
-            yield pa.array(texts, type=pa.binary())
+            parts = [_joined(batch.slice(i, _AT_ONCE), vocabulary) for i in range(0, len(batch), _AT_ONCE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], type=pa.binary())
 
     return decode(ids)
 
