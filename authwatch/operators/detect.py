@@ -12,14 +12,15 @@ threshold filter.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from authwatch.functions.timecols import MICROS, micros_to_seconds, seconds_to_micros
-from authwatch.operators.filters import failed_ssh_events
-from authwatch.operators.rules import BruteForceRule
+from authwatch.operators.filters import FAILURE, SUCCESS, failed_ssh_events, ssh_logins
+from authwatch.operators.rules import FailureCountRule
 from authwatch.operators.scopes import SERIAL, Scope
 from authwatch.operators.trailing import DEFAULT_SPLIT_SECONDS, trailing_counts
 from authwatch.session import FROM_SESSION, TIME_SPLIT_CONF, split_setting
@@ -58,7 +59,7 @@ def _lookup(values: list, index: Column, dtype: str) -> Column:
 
 def detect_scopes(
     events: DataFrame,
-    rules: Sequence[BruteForceRule],
+    rules: Sequence[FailureCountRule],
     scopes: Sequence[Scope],
     *,
     seq_col: str = "event_seq",
@@ -74,7 +75,16 @@ def detect_scopes(
     keep: extra input columns to carry onto each alert (e.g. the sequence).
     by: extra columns that keep separate state, such as a tenant or corpus;
         they are carried onto the alerts as well.
+
+    The `keys` of a scope work like `by` for that scope. Scopes with other keys
+    are planned apart, and their alerts have nulls in columns they don't use.
     """
+    key_sets = list(dict.fromkeys(s.keys for s in scopes))
+    if len(key_sets) > 1:
+        options = dict(seq_col=seq_col, time_col=time_col, split_seconds=split_seconds, keep=keep, by=by)
+        parts = [detect_scopes(events, rules, [s for s in scopes if s.keys == keys], **options) for keys in key_sets]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    by = list(dict.fromkeys([*by, *(key_sets[0] if key_sets else ())]))
     keep = list(dict.fromkeys([*by, *keep]))
     spark = events.sparkSession
     out_cols = list(keep) + ALERT_COLUMNS
@@ -106,18 +116,25 @@ def detect_scopes(
     windows = list(dict.fromkeys(r.window_seconds for r in rules))
     combos = [(w, b, lab) for b, lab in zip(settings, labels) for w in windows]
     n = len(combos)
-    fan = [[(r.name, r.threshold) for r in rules if r.window_seconds == w] for w, _, _ in combos]
+    fan = [[(r.name, r.threshold, r.alerts_on) for r in rules if r.window_seconds == w] for w, _, _ in combos]
+    on_success = any(r.alerts_on == SUCCESS for r in rules)
     windows_s = [w for w, _, _ in combos]
     windows_us = [w * MICROS for w in windows_s]
     buckets_us = [None if b is None else b * MICROS for _, b, _ in combos]
 
     carried = list(dict.fromkeys([seq_col, "source_ip", time_col, *keep]))
-    failures = failed_ssh_events(events, time_col).select(*carried, event_micros(events, time_col).alias("_us"))
+    logins = ssh_logins(events, time_col) if on_success else failed_ssh_events(events, time_col)
+    failed = [(F.col("outcome") == FAILURE).alias("_failed")] if on_success else []
+    logins = logins.select(*carried, event_micros(events, time_col).alias("_us"), *failed)
     if n == 1:
-        combo = failures.withColumn("_ci", F.lit(0))
+        combo = logins.withColumn("_ci", F.lit(0))
     else:
-        combo = failures.withColumn("_ci", F.explode(F.array(*[F.lit(i) for i in range(n)])))
+        combo = logins.withColumn("_ci", F.explode(F.array(*[F.lit(i) for i in range(n)])))
     ci = F.col("_ci")
+    if on_success:
+        # A success matters only where a rule alerts on it.
+        asked = [i for i, f in enumerate(fan) if any(outcome == SUCCESS for *_, outcome in f)]
+        combo = combo.where(F.col("_failed") | ci.isin(asked))
     if all(b is None for b in buckets_us):
         bucket_len = None
     elif n == 1:
@@ -135,18 +152,31 @@ def detect_scopes(
         split_us=_split_us(events, split_seconds),
         groups=("_ci", *by),
         max_window_us=max(windows_us),
+        counted_if="_failed" if on_success else None,
     )
-    alerts = counted.where(F.col("count") >= _lookup([min(t for _, t in f) for f in fan], ci, "long"))
-    if all(len(f) == 1 for f in fan):
+    alerts = counted.where(F.col("count") >= _lookup([min(t for _, t, _ in f) for f in fan], ci, "long"))
+    if not on_success and all(len(f) == 1 for f in fan):
         alerts = alerts.withColumn("_rule", _lookup([f[0][0] for f in fan], ci, "string"))
     else:
         per_combo = F.array(
-            *[F.array(*[F.struct(F.lit(nm).alias("name"), F.lit(t).cast("long").alias("threshold")) for nm, t in f])
-              for f in fan]
+            *[
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(name).alias("name"),
+                            F.lit(t).cast("long").alias("threshold"),
+                            F.lit(outcome == FAILURE).alias("failed"),
+                        )
+                        for name, t, outcome in f
+                    ]
+                )
+                for f in fan
+            ]
         )
+        alerting = F.col("_r.failed") == F.col("_failed") if on_success else F.lit(True)
         alerts = (
             alerts.withColumn("_r", F.explode(F.element_at(per_combo, ci + 1)))
-            .where(F.col("count") >= F.col("_r.threshold"))
+            .where((F.col("count") >= F.col("_r.threshold")) & alerting)
             .withColumn("_rule", F.col("_r.name"))
         )
     if all(len(lab) == 1 for lab in labels):
@@ -167,12 +197,12 @@ def detect_scopes(
 
 def detect(
     events: DataFrame,
-    rules: Sequence[BruteForceRule] | BruteForceRule,
+    rules: Sequence[FailureCountRule] | FailureCountRule,
     scope: Scope = SERIAL,
     **kwargs,
 ) -> DataFrame:
     """Alerts of a rule set under one scope; see `detect_scopes`."""
-    if isinstance(rules, BruteForceRule):
+    if isinstance(rules, FailureCountRule):
         rules = [rules]
     return detect_scopes(events, rules, [scope], **kwargs)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SSH = "ssh"
 FAILURE = "failure"
+SUCCESS = "success"
 
 
 def is_failed_ssh(source_type: str = "source_type", outcome: str = "outcome") -> Column:
@@ -28,6 +29,12 @@ def failed_ssh_events(events: DataFrame, time_col: str = "timestamp") -> DataFra
     return events.where(is_failed_ssh() & F.col(time_col).isNotNull())
 
 
+def ssh_logins(events: DataFrame, time_col: str = "timestamp") -> DataFrame:
+    """The failed and the successful SSH logins that have a time."""
+    known = F.col("outcome").isin(FAILURE, SUCCESS)
+    return events.where((F.col("source_type") == F.lit(SSH)) & known & F.col(time_col).isNotNull())
+
+
 def untimed_events(events: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """Rows that no window can place: their event time is null."""
     return events.where(F.col(time_col).isNull())

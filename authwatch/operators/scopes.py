@@ -2,7 +2,8 @@
 
 A scope is a label written on its alerts plus the columns that split rule
 state. State is always kept per source address, because the rule keys on the
-address; a scope may also reset state at epoch-aligned time buckets.
+address; a scope may also reset state at epoch-aligned time buckets, and keep
+it apart by further columns, such as the attacked service.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ class Scope:
     label: str
     by_source: bool = True
     bucket_seconds: int | None = None
+    keys: tuple[str, ...] = ()
 
     def __post_init__(self):
         b = self.bucket_seconds

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authwatch.functions.timecols import floor_bucket, seconds_to_micros
 
 
-def attack_sessions(alerts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Each address's alerts, grouped into sessions parted by quiet gaps.
-
-    An alert more than `gap_seconds` after the one before it starts a session.
-    Alerts without a time are left out; a null address is one address.
+def _sessions(alerts: DataFrame, gap_seconds: int, sums: dict[str, Column], peak: Column) -> DataFrame:
+    """Each address's rows in time order, parted where more than `gap_seconds`
+    lie between two of them; with the sum of each of `sums` and the highest
+    `peak`. Rows without a time are left out; a null address is one address.
 
-    Alerts in one epoch-aligned bucket as long as the gap are always in one
+    Rows in one epoch-aligned bucket as long as the gap are always in one
     session. So buckets are summed up first, and only these sums are put in
     order per address: a busy address brings a row per bucket, not per alert.
     """
@@ -26,8 +25,8 @@ def attack_sessions(alerts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.max("timestamp").alias("ended_at"),
         F.min(time).alias("first"),
         F.max(time).alias("last"),
-        F.count(F.lit(1)).alias("n"),
-        F.max("count").alias("peak"),
+        F.max(peak).alias("peak_count"),
+        *[F.sum(value).alias(name) for name, value in sums.items()],
     )
     in_order = Window.partitionBy("source_ip").orderBy("bucket")
     opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
@@ -37,13 +36,35 @@ def attack_sessions(alerts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
-            F.sum("n").alias("alert_count"),
-            F.max("peak").alias("peak_count"),
+            F.max("peak_count").alias("peak_count"),
+            *[F.sum(name).alias(name) for name in sums],
         )
         .drop("session")
     )
 
 
+def attack_sessions(alerts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each address's alerts, grouped into sessions parted by quiet gaps.
+
+    An alert more than `gap_seconds` after the one before it starts a session.
+    Alerts without a time are left out; a null address is one address.
+    """
+    found = _sessions(alerts, gap_seconds, {"alert_count": F.lit(1)}, F.col("count"))
+    return found.select("source_ip", "started_at", "ended_at", "alert_count", "peak_count")
+
+
+def incidents(signals: DataFrame, guessed_rule: str, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions over brute-force alerts and guessed passwords together.
+
+    guessed_rule: the `rule` whose rows are guessed passwords; they count as
+        guessed_logins, all others as alerts. peak_count is null without alerts.
+    """
+    guessed = F.col("rule") == guessed_rule
+    sums = {"alert_count": F.when(guessed, 0).otherwise(1), "guessed_logins": F.when(guessed, 1).otherwise(0)}
+    found = _sessions(signals, gap_seconds, sums, F.when(~guessed, F.col("count")))
+    return found.select("source_ip", "started_at", "ended_at", "alert_count", "peak_count", "guessed_logins")
+
+
 def alert_timeline(alerts: DataFrame) -> DataFrame:
     """Alerts and attacking addresses per UTC hour and strategy.
 

@@ -69,6 +69,7 @@ def trailing_counts(
     groups: tuple[str, ...] = (),
     count_col: str = "count",
     max_window_us: int | None = None,
+    counted_if: str | None = None,
 ) -> DataFrame:
     """Add `count_col`: rows of the same key and groups in the trailing window.
 
@@ -83,6 +84,8 @@ def trailing_counts(
     groups: extra columns that keep independent state, such as a rule index.
     max_window_us: the longest window when `window_us` is a column; it decides
         whether the per-chunk count table is needed. Unknown means it is.
+    counted_if: a non-null boolean column; rows where it is false get a count
+        but are not counted themselves. By default every row counts.
     """
     if not isinstance(window_us, (Column, str)):
         max_window_us = int(window_us)
@@ -111,11 +114,15 @@ def trailing_counts(
     payload_type = df.select(payload.alias("p")).schema["p"].dataType
     no_payload = F.lit(None).cast(payload_type)
 
+    # A null inside a struct equals another one, in joins too.
+    boxed = {g for g in groups if df.schema[g].nullable}
+    one = F.lit(1) if counted_if is None else F.col(counted_if).cast("int")
+
     # Per-row quantities are computed once in a projection; the contributions
     # are then generated and filtered with plain expressions (no higher-order
     # function), so the stage stays in generated code.
     prepared = df.select(
-        *[F.col(g) for g in groups],
+        *[(F.struct(g) if g in boxed else F.col(g)).alias(g) for g in groups],
         F.col(key).isNull().alias("_kn"),
         F.coalesce(F.col(key), F.lit("")).alias("_kv"),
         F.col(tiebreak).alias("_tb"),
@@ -126,6 +133,7 @@ def trailing_counts(
         whole.alias("_k"),
         bucket.alias("_b"),
         payload.alias("_p"),
+        one.alias("_one"),
     ).withColumn(
         "_c", F.when(F.col("_cl").isNull(), zero).otherwise(floor_bucket(F.col("_u"), F.col("_cl")))
     )
@@ -135,20 +143,22 @@ def trailing_counts(
     target_start = target * cl
     expiry = u + wl
 
+    counts = F.col("_one") > 0
+
     def same_bucket(t: Column) -> Column:
         return bl.isNull() | (floor_bucket(t, bl) == b)
 
     contributions = F.array(
-        F.struct(u.alias("t"), F.lit(1).alias("d"), c.alias("c"), F.lit(True).alias("ok"), F.col("_p").alias("p")),
+        F.struct(u.alias("t"), F.col("_one").alias("d"), c.alias("c"), F.lit(True).alias("ok"), F.col("_p").alias("p")),
         F.struct(
             expiry.alias("t"), F.lit(-1).alias("d"),
             F.when(cl.isNull(), zero).otherwise(floor_bucket(expiry, cl)).alias("c"),
-            same_bucket(expiry).alias("ok"), no_payload.alias("p"),
+            (counts & same_bucket(expiry)).alias("ok"), no_payload.alias("p"),
         ),
         F.struct(
             (target_start - 1).alias("t"), F.lit(1).alias("d"), target.alias("c"),
             F.coalesce(
-                cl.isNotNull() & (partial > 0) & (u >= (c + 1) * cl - partial) & same_bucket(target_start),
+                counts & cl.isNotNull() & (partial > 0) & (u >= (c + 1) * cl - partial) & same_bucket(target_start),
                 F.lit(False),
             ).alias("ok"),
             no_payload.alias("p"),
@@ -162,7 +172,7 @@ def trailing_counts(
     )
     frame = (
         Window.partitionBy(*state_keys)
-        .orderBy("t", "d", "_tb")
+        .orderBy("t", F.col("d") >= 0, "_tb")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     counted = expanded.withColumn("_local", F.sum("d").over(frame)).where(F.col("p").isNotNull())
@@ -178,7 +188,7 @@ def trailing_counts(
         key: F.when(F.col("_kn"), F.lit(None).cast(df.schema[key].dataType)).otherwise(F.col("_kv")),
         tiebreak: F.col("_tb"),
         time_us: F.col("t"),
-        **{g: F.col(g) for g in groups},
+        **{g: F.col(g)[g] if g in boxed else F.col(g) for g in groups},
         **{name: F.col("p")[name] for name in payload_cols},
     }
     return carried.select(*[restored[name].alias(name) for name in df.columns], total.cast("long").alias(count_col))
@@ -197,7 +207,7 @@ def _whole_chunk_carry(prepared: DataFrame, groups: tuple[str, ...]) -> DataFram
     per_chunk = (
         prepared.where(F.col("_k") > 0)
         .groupBy(*keys, "_c", "_k")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_one").alias("_n"))
     )
     n, c, k = F.col("_n"), F.col("_c"), F.col("_k")
     steps = F.array(

@@ -14,7 +14,8 @@ from authwatch.operators.custom import SuccessAfterFailures, run_rule
 from authwatch.operators.detect import detect, detect_scopes, failure_counts
 from authwatch.operators.filters import failed_ssh_events as failed_ssh, untimed_events
 from authwatch.operators.ordering import time_ordered
-from authwatch.operators.rules import BruteForceRule, rules_from_specs, validate_rule_specs as validate_specs
+from authwatch.operators.rules import BruteForceRule, GuessedPasswordRule, rules_from_specs, validate_rule_specs as validate_specs
+from authwatch.operators.sessions import incidents
 from authwatch.operators.scopes import BATCH, SERIAL, SLIDING_WINDOW, scopes_from_presets
 from authwatch.operators.trailing import trailing_counts
 from authwatch.plans.common import auth_events, run_dir, write_table
@@ -218,3 +219,24 @@ def custom_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     order: a successful SSH login right after repeated failures."""
     events = auth_events(spark, data_dir).where(F.col("timestamp").isNotNull())
     return run_rule(events, SuccessAfterFailures(threshold=3, window_seconds=300.0))
+
+
+def success_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful SSH logins right after at least 3 failures of the address
+    within 300 seconds: probably guessed passwords."""
+    found = detect(auth_events(spark, data_dir), GuessedPasswordRule(3, 300), keep=("event_seq",))
+    return found.select("event_seq", "source_ip", "timestamp", F.col("count").alias("failure_count"))
+
+
+def mixed_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brute force and guessed passwords together, under every scope preset."""
+    scopes = scopes_from_presets(read_table(spark, data_dir, "scope_presets"))
+    return detect_scopes(auth_events(spark, data_dir), [BruteForceRule(5, 60), GuessedPasswordRule(3, 300)], scopes)
+
+
+def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's brute-force alerts and guessed passwords, grouped into
+    incidents that 1800 quiet seconds part."""
+    guessed = GuessedPasswordRule(3, 300)
+    signals = detect(auth_events(spark, data_dir), [BruteForceRule(5, 60), guessed])
+    return incidents(signals, guessed.name)

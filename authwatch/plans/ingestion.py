@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from authwatch.operators.detect import detect
 from authwatch.operators.normalize import normalize_results, ssh_events
 from authwatch.operators.rules import BruteForceRule
+from authwatch.operators.scopes import Scope
 from authwatch.plans.common import alert_log_dir, run_dir, write_table
 from authwatch.sources.alert_log import append_alerts
 from authwatch.sources.messages import encode_events
@@ -59,3 +60,12 @@ def raw_results_to_alerts(
     alerts = detect(auth, BruteForceRule(threshold=threshold, window_seconds=window_seconds), seq_col="result_id")
     logged = append_alerts(alerts, alert_log_dir(spark, out_dir))
     return logged.select(*ALERT_COLUMNS)
+
+
+def brute_force_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5 failures in 60 seconds from one address against one service, so that
+    attempts against several services don't add up."""
+    target = ("dest_ip", "dest_port")
+    events = ssh_events(read_table(spark, data_dir, "raw_results"))
+    alerts = detect(events, BruteForceRule(5, 60), Scope("per_target", keys=target), seq_col="result_id")
+    return alerts.select("rule", "source_ip", *target, "count", "window_seconds", "timestamp")
