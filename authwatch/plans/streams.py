@@ -8,12 +8,15 @@ on the same folders resumes from their checkpoints.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from authwatch.operators.rules import BruteForceRule, rules_from_specs
 from authwatch.plans.common import run_dir
+from authwatch.schemas import LOGGED_ALERT
 from authwatch.sources.tables import read_table, table_path
-from authwatch.sources.topic import KafkaTopic, topic_stream
+from authwatch.sources.topic import KAFKA_ORDER, KafkaTopic, topic_stream
 from authwatch.streaming.detection import StreamPaths, run_until_drained, start_detection
 from authwatch.streaming.ingest import raw_results_stream, start_ingest
 from authwatch.streaming.state import STREAM_ALERT
@@ -40,10 +43,16 @@ def run_detection(
     max_files_per_trigger: int | None = None,
     timeout_seconds: float | None = None,
     event_time_lateness: str | None = None,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Drain the topic through continuous detection and return the alerts."""
+    """Drain the topic through continuous detection and return the alerts.
+
+    order: columns that give the order of arrival; by default broker order for
+        Kafka, whose messages have no msg_seq, else msg_seq.
+    """
+    order = order or (KAFKA_ORDER if isinstance(source, KafkaTopic) else ("msg_seq",))
     messages = topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    queries = start_detection(messages, rules, paths, event_time_lateness=event_time_lateness)
+    queries = start_detection(messages, rules, paths, order=order, event_time_lateness=event_time_lateness)
     run_until_drained(queries, timeout_seconds)
     return read_stream_alerts(spark, paths)
 
@@ -57,6 +66,17 @@ def stream_alerts_arrival(
     return run_detection(spark, src, [DEFAULT_RULE], deployment(spark, "stream_alerts_arrival", out_dir))
 
 
+def live_alert_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | KafkaTopic | None = None
+) -> DataFrame:
+    """The live job: failures counted as the broker delivers them, alerts
+    stamped and appended to the job's own log; returns the log's records."""
+    src = source if source is not None else table_path(data_dir, "event_messages")
+    paths = deployment(spark, "live_alert_log", out_dir)
+    run_detection(spark, src, [DEFAULT_RULE], paths, order=KAFKA_ORDER)
+    return spark.read.schema(LOGGED_ALERT).json(paths.alerts)
+
+
 def stream_alerts_event_time(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | KafkaTopic | None = None
 ) -> DataFrame:

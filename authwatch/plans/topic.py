@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from authwatch.operators.detect import detect
 from authwatch.operators.rules import BruteForceRule
 from authwatch.plans.common import alert_log_dir, run_dir, write_flagged
+from authwatch.session import path_exists
 from authwatch.sources.alert_log import append_alerts
 from authwatch.sources.messages import EVENT_OUTPUT, MESSAGE_ID_COLUMNS, auth_fields, flag_messages, split_messages
 from authwatch.sources.tables import table_path
@@ -64,3 +66,40 @@ def messages_to_alerts(
         seq_col="msg_seq",
     )
     return append_alerts(alerts, alert_log_dir(spark, out_dir)).select(*ALERT_COLUMNS)
+
+
+def archive_events(events: DataFrame, archive: str) -> DataFrame:
+    """Add decoded events to the archive table, by UTC day; returns the archive.
+
+    Of events with the same event_id, only the delivery with the lowest msg_seq
+    is kept, and none if the archive has that id. Events without an id are all
+    kept, unless the archive has their msg_seq. One run at a time may write.
+    """
+    spark = events.sparkSession
+    first = F.row_number().over(Window.partitionBy("event_id").orderBy("msg_seq"))
+    named = events.where(F.col("event_id").isNotNull()).withColumn("_place", first).where("_place = 1").drop("_place")
+    unnamed = events.where(F.col("event_id").isNull())
+    day = F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone())).alias("event_date")
+    columns = ["msg_seq", day, *EVENT_OUTPUT]
+    schema = events.select(columns).schema
+    if path_exists(spark, archive):
+        held = spark.read.schema(schema).parquet(archive)
+        named = named.join(held.select("event_id"), "event_id", "left_anti")
+        unnamed = unnamed.join(held.where("event_id IS NULL").select("msg_seq"), "msg_seq", "left_anti")
+    new = named.unionByName(unnamed).select(columns)
+    new.write.mode("append").partitionBy("event_date").parquet(archive)
+    return spark.read.schema(schema).parquet(archive).select(schema.names)
+
+
+def event_archive(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | KafkaTopic | None = None,
+    archive: str | None = None,
+) -> DataFrame:
+    """The topic as a lasting archive: decoded, without repeated deliveries,
+    stored by the day of the event. By default a new archive."""
+    base = run_dir(spark, "event_archive", out_dir)
+    events, _ = quarantine_messages(_topic(spark, data_dir, source), f"{base}/decoded")
+    return archive_events(events, archive or f"{base}/archive")

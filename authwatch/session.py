@@ -103,6 +103,11 @@ def list_data_files(spark: SparkSession, folder: str) -> dict[str, int]:
     return out
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def delete_own_files(spark: SparkSession, paths) -> None:
     """Delete files this run wrote itself (callers pass only such paths)."""
     for p in paths:

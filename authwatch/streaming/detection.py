@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from authwatch.functions.timecols import micros_to_seconds
 from authwatch.operators.filters import is_failed_ssh
 from authwatch.operators.rules import BruteForceRule
-from authwatch.sources.messages import auth_fields, split_messages
+from authwatch.sources.messages import MESSAGE_ID_COLUMNS, auth_fields, split_messages
 from authwatch.streaming.state import (
     EVENT_TIME_STATE,
     STATE_SCHEMA,
@@ -50,9 +51,10 @@ def stream_alerts(
     Failures are counted per address in arrival order (`order`), each rule
     with its own live list; state carries across micro-batches.
     """
-    events, rejects = split_messages(messages)
-    auth = auth_fields(events, keep=tuple(dict.fromkeys([*order, "msg_seq"])))
-    failures = auth.where(is_failed_ssh()).select(*order, "source_ip", F.unix_micros("timestamp").alias("_us"))
+    placed = tuple(dict.fromkeys(["msg_seq", *order]))
+    events, rejects = split_messages(messages, keep=tuple(dict.fromkeys([*MESSAGE_ID_COLUMNS, *order])))
+    auth = auth_fields(events, keep=placed)
+    failures = auth.where(is_failed_ssh()).select(*placed, "source_ip", F.unix_micros("timestamp").alias("_us"))
     alerts = failures.groupBy("source_ip").applyInPandasWithState(
         arrival_state_function(rules, strategy, order),
         STREAM_ALERT,
@@ -120,8 +122,11 @@ def start_detection(
         alerts, rejects = stream_alerts(messages, rules, strategy=strategy, order=order)
     else:
         alerts, rejects = stream_alerts_event_time(messages, rules, lateness=event_time_lateness, strategy=strategy)
+    # The log's stamp is the time of the micro-batch that found the alert.
+    logged_at = micros_to_seconds(F.unix_micros(F.current_timestamp())).alias("logged_at")
     q_alerts = (
-        alerts.writeStream.format("json")
+        alerts.select(logged_at, "*")
+        .writeStream.format("json")
         .option("path", paths.alerts)
         .option("checkpointLocation", paths.checkpoint + "/alerts")
         .option("ignoreNullFields", "false")

@@ -36,7 +36,8 @@ STREAM_ALERT = T.StructType(
 def arrival_state_function(rules: Sequence[BruteForceRule], strategy: str, order: Sequence[str] = ("msg_seq",)):
     """State function for `applyInPandasWithState` over failures keyed by address.
 
-    Input rows: the order columns, `source_ip` and `_us` (event time in µs).
+    Input rows: `msg_seq` (null on Kafka), the order columns, `source_ip` and
+    `_us` (event time in µs).
     A key's rows may come as several frames; they are joined and sorted by
     the order columns, then counted one at a time as they arrived.
     """
@@ -52,7 +53,7 @@ def arrival_state_function(rules: Sequence[BruteForceRule], strategy: str, order
         out = []
         if len(pdf):
             pdf = pdf.sort_values(list(order), kind="stable")
-            seqs = pdf[order[0]].tolist()
+            seqs = [None if pd.isna(seq) else int(seq) for seq in pdf["msg_seq"]]
             times = pdf["_us"].astype("int64").tolist()
             ip = key[0]
             for seq, t in zip(seqs, times):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -23,6 +24,8 @@ def _cell(v):
         return ("",)
     if isinstance(v, float) and math.isnan(v):
         return ("",)
+    if type(v) is dt.date:  # DuckDB gives a date as its midnight
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         ts = v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
         return ("t", ts.value // 1000)

@@ -3,9 +3,11 @@
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from authwatch import SLIDING_WINDOW, BruteForceRule, Scope, detect
-from authwatch.operators.detect import failure_counts
+from authwatch.operators.detect import detect_scopes, failure_counts
+from authwatch.operators.rules import GuessedPasswordRule
 from tests.events import auth_rows, brute_force_counts, failures
 
 SPLITS = [None, 1, 7, 3600]
@@ -109,3 +111,22 @@ def test_counts_match_definition(spark, rows, window, bucket):
     for split in (None, 1, 2, 7):
         got = failure_counts(events, window, bucket_seconds=bucket, split_seconds=split).collect()
         assert {r["event_seq"]: r["count"] for r in got} == expected
+
+
+@pytest.mark.parametrize("split", SPLITS)
+def test_successes_are_judged_but_not_counted(spark, split):
+    rows = [("ssh", "a", "failure", t) for t in (0, 10, 20)] + [("ssh", "a", "success", t) for t in (20, 299, 300)]
+    rows += [("ssh", "a", "failure", 301), ("ssh", "b", "success", 30), ("http", "a", "success", 30)]
+    got = detect(auth_rows(spark, rows), [GuessedPasswordRule(3, 300), BruteForceRule(3, 300)], split_seconds=split)
+    found = sorted((r["rule"], r["timestamp"], r["count"]) for r in got.collect())
+    guessed = "success_after_failures"
+    assert found == [("ssh_brute_force", 20.0, 3), ("ssh_brute_force", 301.0, 3), (guessed, 20.0, 3), (guessed, 299.0, 3)]
+
+
+@pytest.mark.parametrize("split", SPLITS)
+def test_a_scope_with_keys_counts_each_of_them_apart(spark, split):
+    events = failures(spark, [0, 1, 20, 21, 40]).withColumn("site", F.when(F.col("timestamp") % 20 == 1, "x"))
+    scopes = [Scope("per_site", keys=("site",)), Scope("all")]
+    got = detect_scopes(events, [BruteForceRule(3, 60)], scopes, split_seconds=split)
+    found = sorted((r["strategy"], r["timestamp"], r["count"]) for r in got.collect())
+    assert found == [("all", 20.0, 3), ("all", 21.0, 4), ("all", 40.0, 5), ("per_site", 40.0, 3)]
