@@ -12,7 +12,9 @@ Copies with equal sets are represented by one of them from the start. Inside a
 band, documents are compared with one member, the hub, not with each other, so
 a band with a third of all documents costs as many comparisons as documents.
 Where that leaves a band in several groups, other members become hubs, until a
-whole round of new hubs joins no more groups.
+whole round of new hubs joins no more groups. Hubs are only a shortcut: the
+documents of bands that still hold several groups are joined exactly, by their
+rarest shingles.
 """
 
 from __future__ import annotations
@@ -24,13 +26,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from authwatch.llm.common import documents, stored
 
 BANDS, ROWS = 42, 6
 DRAWN_HUBS = 8
+# Documents with one shingle that a task compares with others at a time.
+BLOCK_DOCS = 2000
 _MEMO = 1_000_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
 
@@ -188,6 +192,46 @@ def _similar(a: Column, b: Column, percent: int) -> Column:
     return common * 100 >= (F.size(a) + F.size(b) - common) * percent
 
 
+def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs a > b of different groups that can be similar enough; all that are
+    similar enough are among them.
+
+    sets: doc_id (unique), root (its group), shingles.
+
+    Shingles are ranked from the rarest to the most common. Sets that need k
+    common elements share one within the first size - k + 1 of each, and the
+    first they share has at least k - 1 behind it in both. The smaller set of a
+    pair needs more in common for its size, so fewer of its shingles count.
+    """
+    each = sets.select("doc_id", "root", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("mixed"))
+    own = Window.partitionBy("doc_id")
+    # Shingles of one document only come first and need no row.
+    alone = F.col("size") - F.count("*").over(own)
+    ranked = (
+        each.join(held.where("n > 1"), "shingle")
+        .withColumn("behind", F.col("size") - alone - F.row_number().over(own.orderBy("n", "shingle")))
+        .where(F.col("mixed") & ((F.col("behind") + 1) * 100 >= F.col("size") * percent))
+        .withColumn("blocks", F.ceil(F.col("n") / BLOCK_DOCS))
+    )
+    ranked = stored(ranked.select("shingle", "doc_id", "root", "size", "behind", "blocks"), "rare")
+    small = (
+        ranked.where((F.col("behind") + 1) * (100 + percent) >= F.col("size") * 2 * percent)
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("shingle", "block", *[F.col(c).alias(f"small_{c}") for c in ("doc_id", "root", "size", "behind")])
+    )
+    large = ranked.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).drop("blocks")
+    in_order = F.struct("small_size", "small_doc_id") < F.struct("size", "doc_id")
+    common = F.least("behind", "small_behind") + 1
+    return (
+        large.join(small, ["shingle", "block"])
+        .where((F.col("root") != F.col("small_root")) & in_order)
+        .where(common * (100 + percent) >= (F.col("size") + F.col("small_size")) * percent)
+        .select(F.greatest("doc_id", "small_doc_id").alias("a"), F.least("doc_id", "small_doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def linked_groups(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id and root for documents that have a similar one.
 
@@ -200,6 +244,10 @@ def linked_groups(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -
     ids = members.select("doc_id").distinct()
     sets = stored(shingle_sets(docs.join(ids, "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]), "sets")
 
+    def judged(pairs: DataFrame) -> DataFrame:
+        found = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+        return stored(found.select("a", "b", _similar(F.col("a_set"), F.col("b_set"), percent).alias("linked")), "pairs")
+
     links = None
     groups = members.sparkSession.createDataFrame([], "doc_id long, root long")
     degrees = members.sparkSession.createDataFrame([], "doc_id long, degree long")
@@ -227,24 +275,28 @@ def linked_groups(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -
             .distinct()
             .join(tested, ["a", "b"], "left_anti")
         )
-        judged = stored(
-            pairs.join(sets.toDF("a", "a_set"), "a")
-            .join(sets.toDF("b", "b_set"), "b")
-            .select("a", "b", _similar(F.col("a_set"), F.col("b_set"), percent).alias("linked")),
-            "pairs",
-        )
-        tested = tested.union(judged.select("a", "b"))
-        new = judged.where("linked").select("a", "b")
+        seen = judged(pairs)
+        tested = tested.union(seen.select("a", "b"))
+        new = seen.where("linked").select("a", "b")
         turn += 1
         if new.isEmpty():
-            if turn > 2 or links is None and judged.isEmpty():
-                return groups
+            if turn > 2:
+                break
             continue
         links = new if links is None else links.union(new)
         groups = connected(links).toDF("doc_id", "root")
         ends = links.select(F.explode(F.array("a", "b")).alias("doc_id"))
         degrees = ends.groupBy("doc_id").agg(F.count("*").alias("degree"))
 
+    placed = members.join(groups, "doc_id", "left").select("key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    parted = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    unsure = placed.join(parted.select("key"), "key").select("doc_id", "root").distinct()
+    pairs = rare_pairs(stored(sets.join(unsure, "doc_id"), "unsure"), percent)
+    new = judged(pairs.join(tested, ["a", "b"], "left_anti")).where("linked").select("a", "b")
+    if new.isEmpty():
+        return groups
+    return connected(new if links is None else links.union(new)).toDF("doc_id", "root")
+
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets.

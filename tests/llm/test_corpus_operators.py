@@ -153,6 +153,13 @@ def test_near_duplicates_share_the_smallest_id(docs):
     assert near_duplicates.without_near_duplicates(docs).count() == len(texts()) - 2
 
 
+def test_the_only_pair_in_a_large_family_is_found(spark):
+    # Invented texts on one template; two have little text of their own.
+    rows = [(i, f"{prose(9, 104)} {prose(100 + i, 10 if i in (301, 702) else 30)}") for i in range(1000)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [(r["doc_id"], r["component_id"]) for r in got.where("not kept").collect()] == [(702, 301)]
+
+
 def test_super_minhash_estimates_similarity():
     a, b = np.arange(1000, dtype=np.uint64), np.arange(200, 1200, dtype=np.uint64)
     one, two = near_duplicates.super_minhash([a, b], 1024)
