@@ -105,6 +105,7 @@ def mix_sources(
     block_words: int = 32,
     shard_words: int = 250_000,
     seed: int = 17,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How often, and how far, the mix takes each document.
 
@@ -113,6 +114,7 @@ def mix_sources(
         within half a block of its target per shard.
     shard_words: about how many words a shard holds. The number of shards
         follows the corpus, so a shard's work stays the same at every size.
+    keep: further columns of docs to return.
 
     Returns one row per row of docs: doc_id, source, size, source_size, target
     (words due to the source), copies (whole passes), part (words taken from
@@ -122,12 +124,16 @@ def mix_sources(
     gives an empty result. The same input and seed give the same mix.
     """
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    counted = docs.select("doc_id", "source", key.alias("key"), word_count(F.col("text")).alias("size"))
+    # Rows without a doc_id are told apart by their text.
+    by_text = F.xxhash64(F.lit(seed), "text")
+    place = F.when(F.col("doc_id").isNull(), by_text).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    counted = docs.select(
+        "doc_id", "source", *keep, key.alias("key"), word_count(F.col("text")).alias("size"), place.alias("place")
+    )
     sizes = stored(counted, "mix-sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     shards = max(1, -(-total // shard_words))
-    place = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    dealt = sizes.withColumn("place", place).withColumn("shard", F.pmod("place", F.lit(shards)))
+    dealt = sizes.withColumn("shard", F.pmod("place", F.lit(shards)))
 
     held = dealt.groupBy("shard", "key").agg(F.first("source").alias("source"), F.sum("size").alias("cell_size"))
     totals = held.groupBy("key").agg(F.first("source").alias("source"), F.sum("cell_size").alias("source_size"))
@@ -137,7 +143,7 @@ def mix_sources(
     quota = F.least(F.coalesce("blocks", F.lit(0)) * block_words, F.col("cell_size") * max_passes)
     quotas = cells.join(apportion(cells, block_words), ["shard", "key"], "left").withColumn("quota", quota)
 
-    cell = Window.partitionBy("shard", "key").orderBy("place", "doc_id", "size")
+    cell = Window.partitionBy("shard", "key").orderBy("place", "doc_id", "size", *keep)
     end = F.sum("size").over(cell.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     copies = F.when(F.col("cell_size") > 0, F.expr("quota div cell_size")).otherwise(F.lit(0)).cast("long")
     rest = F.col("quota") - F.col("copies") * F.col("cell_size") - (F.col("end") - F.col("size"))
@@ -147,7 +153,7 @@ def mix_sources(
         .withColumn("copies", copies)
         .withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), rest)).cast("long"))
         .withColumn("taken", F.col("copies") * F.col("size") + F.col("part"))
-        .select("doc_id", "source", "size", "source_size", "target", "copies", "part", "taken")
+        .select("doc_id", "source", "size", "source_size", "target", "copies", "part", "taken", *keep)
     )
 
 
@@ -160,16 +166,20 @@ def first_words(text: Column, n: Column) -> Column:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, the last time cut.
 
-    docs: unique, non-null `doc_id`. Returns its columns; documents that are
-    not taken are absent. Takes the options of mix_sources.
+    Returns the columns of docs; documents that are not taken are absent. Rows
+    without a doc_id, or with one that others have too, are documents like all
+    others. Takes the options of mix_sources.
     """
-    mix = mix_sources(docs, **options).where("taken > 0")
-    taken = mix.select(F.col("doc_id").alias("_mix_id"), F.col("copies").alias("_copies"), F.col("part").alias("_part"))
+    columns = docs.columns
+    # Written, so that a row has the same number whenever it is read.
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
+    mix = mix_sources(docs, keep=["_row"], **options).where("taken > 0")
+    taken = mix.select(F.col("_row").alias("_mix_row"), F.col("copies").alias("_copies"), F.col("part").alias("_part"))
     whole = F.array_repeat(F.lit(-1).cast("long"), F.col("_copies").cast("int"))
     passes = F.when(F.col("_part") > 0, F.array_append(whole, F.col("_part"))).otherwise(whole)
-    rows = docs.join(taken, docs["doc_id"] == taken["_mix_id"]).withColumn("_pass", F.explode(passes))
+    rows = docs.join(taken, docs["_row"] == taken["_mix_row"]).withColumn("_pass", F.explode(passes))
     cut = F.when(F.col("_pass") < 0, F.col("text")).otherwise(first_words(F.col("text"), F.col("_pass")))
-    return with_text(rows, cut).select(*docs.columns)
+    return with_text(rows, cut).select(*columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -330,9 +330,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents without all but the first of each group."""
-    dropped = near_duplicate_groups(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped.distinct(), docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """The documents without all but the first of each group.
+
+    Of rows that repeat a doc_id and its text, one stays.
+    """
+    groups = near_duplicate_groups(docs, **options).where("doc_id is not null")
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
+    rest = docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    often = stored(groups.where("kept").groupBy(F.col("doc_id").alias("_often")).count().where("count > 1").select("_often"), "often")
+    if often.isEmpty():
+        return rest
+    again = docs["doc_id"] == F.col("_often")
+    once = rest.join(often, again, "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.join(often, again, "left_anti").union(once)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,16 @@ def test_mix_meets_targets_and_cut_texts_hold_the_words_taken(docs):
     assert held == Counter({i: r["taken"] for i, r in mix.items() if r["taken"]})
 
 
+def test_rows_that_share_or_lack_a_doc_id_are_mixed_one_by_one(spark):
+    rows = [(None, prose(i, 40), "a") for i in range(5)] + [(7, prose(20, 40), "a")] * 10
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.mix_sources(docs).agg(F.sum("taken")).first()[0]
+    mixed = [r["text"] for r in mixing.mixed_documents(docs).collect()]
+    assert sum(len(WORD.findall(t)) for t in mixed) == taken > 0
+    once = near_duplicates.without_near_duplicates(docs)
+    assert Counter(r["doc_id"] for r in once.collect()) == {None: 5, 7: 1}
+
+
 def test_apportionment_follows_the_highest_quotients(spark):
     rng = random.Random(4)
     rows = [(shard, f"s{i}", rng.random() ** 3 * 1000) for shard in range(20) for i in range(rng.randint(1, 9))]
