@@ -2,10 +2,12 @@
 
 Every source gets a share of a token budget by its weight, limited to a number
 of passes over its own text. The budget is cut into blocks of equal size, and
-Sainte-Lague apportionment hands the blocks of each shard to the sources: a
-source with v words due and k blocks so far bids v / (2k + 1), and the highest
-bids win. Within a shard, a source's documents lie in seeded order, and its
-blocks are taken from the front, starting over when the text ends.
+Sainte-Lague apportionment hands the blocks to the sources: a source with v
+words due and k blocks so far bids v / (2k + 1), and the highest bids win. The
+words a source has won are shared out to shards by the text it has there, with
+remainders carried on, so none are lost however thinly it is spread. Within a
+shard, a source's documents lie in seeded order, and its words are taken from
+the front, starting over when the text ends.
 
 All steps are DataFrame operations. The text is read once, to count words;
 what follows works on a narrow table of counts. A source is spread over all
@@ -111,7 +113,7 @@ def mix_sources(
 
     docs: `doc_id`, `text`, `source`; other columns are ignored.
     block_words: size of the blocks that are handed out; a source's result is
-        within half a block of its target per shard.
+        within about half a block of its target, at every size of the corpus.
     shard_words: about how many words a shard holds. The number of shards
         follows the corpus, so a shard's work stays the same at every size.
     keep: further columns of docs to return.
@@ -138,10 +140,23 @@ def mix_sources(
     held = dealt.groupBy("shard", "key").agg(F.first("source").alias("source"), F.sum("size").alias("cell_size"))
     totals = held.groupBy("key").agg(F.first("source").alias("source"), F.sum("cell_size").alias("source_size"))
     targets = source_targets(totals, weights, budget, max_passes).drop("source")
-    due = F.when(F.col("source_size") > 0, F.col("target") * F.col("cell_size") / F.col("source_size"))
-    cells = stored(held.drop("source").join(targets, "key").withColumn("due", F.coalesce(due, F.lit(0.0))), "mix-cells")
-    quota = F.least(F.coalesce("blocks", F.lit(0)) * block_words, F.col("cell_size") * max_passes)
-    quotas = cells.join(apportion(cells, block_words), ["shard", "key"], "left").withColumn("quota", quota)
+    sources = stored(targets, "mix-sources")
+    won = apportion(sources.select(F.lit(0).alias("shard"), "key", F.col("target").alias("due")), block_words).drop("shard")
+    words = F.least(F.coalesce("blocks", F.lit(0)) * block_words, F.col("source_size") * max_passes).cast("long")
+    granted = sources.join(won, "key", "left").withColumn("words", words).drop("blocks")
+
+    # Whole passes go to every shard alike; the rest by the text up to each shard's end.
+    in_turn = Window.partitionBy("key").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    passes, rest = F.expr("words div source_size"), F.expr("words % source_size")
+    up_to = lambda end: F.round(rest / F.col("source_size") * end).cast("long")
+    quota = passes * F.col("cell_size") + up_to(F.col("upto")) - up_to(F.col("upto") - F.col("cell_size"))
+    quotas = (
+        held.drop("source")
+        .withColumn("upto", F.sum("cell_size").over(in_turn))
+        .join(granted, "key")
+        .withColumn("quota", F.when(F.col("source_size") > 0, quota).otherwise(F.lit(0)))
+        .select("shard", "key", "cell_size", "source_size", "target", "quota")
+    )
 
     cell = Window.partitionBy("shard", "key").orderBy("place", "doc_id", "size", *keep)
     end = F.sum("size").over(cell.rowsBetween(Window.unboundedPreceding, Window.currentRow))

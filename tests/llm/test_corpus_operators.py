@@ -98,6 +98,13 @@ def test_rows_that_share_or_lack_a_doc_id_are_mixed_one_by_one(spark):
     assert Counter(r["doc_id"] for r in once.collect()) == {None: 5, 7: 1}
 
 
+def test_a_source_of_short_texts_stays_in_a_mix_of_many_shards(spark):
+    rows = [(i, prose(i, 7), "small") if i % 10 == 0 else (i, prose(i, 100), "large") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs, shard_words=1000).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r["taken"] - r["target"]) <= 32 for r in mix.collect())
+
+
 def test_apportionment_follows_the_highest_quotients(spark):
     rng = random.Random(4)
     rows = [(shard, f"s{i}", rng.random() ** 3 * 1000) for shard in range(20) for i in range(rng.randint(1, 9))]
