@@ -14,6 +14,8 @@ texts that hold a candidate do more than one scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,16 @@ DAYS = (17, 4297)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-SECRET = (
-    r"(?i:(?<![\p{L}\p{N}])(?:password|passwd|secret|token|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)"
-    r"[A-Za-z0-9+/_-]{8,128}"
+SECRET_NAME = (
+    r"(?i:(?<![\p{L}\p{N}])(?:password|passwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3})"
+)
+# In quotes, all up to the closing one. Else all up to white space, without
+# the quotes, brackets and stops that end it. At least 8 characters.
+_STOPS = r".,;:)\]}>"
+SECRET = SECRET_NAME + (
+    r"(?:\"(?:[^\"\\\r\n]|\\.){8,}+(?=\")|'(?:[^'\\\r\n]|\\.){8,}+(?=')"
+    rf"|[\"']?(?=\S{{7,}}?[^\s\"'{_STOPS}])[{_STOPS}]*+[^\s\"'{_STOPS}]++"
+    rf"(?:[{_STOPS}]++[^\s\"'{_STOPS}]++|[\"'][\p{{L}}\p{{N}}][^\s\"'{_STOPS}]*+)*+)"
 )
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
 ADDRESS = rf"(?<![\p{{L}}\p{{N}}.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)"
@@ -148,25 +157,32 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    def moved(pattern: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def permuted(n: Column) -> Column:
+        pair = feistel(F.floor(n / DAYS[1]), n % DAYS[1], F.lit(DAYS[0]), F.lit(DAYS[1]), key, F.lit("date"))
+        return bind(pair, lambda p: (p["left"] * DAYS[1] + p["right"]).cast("int"))
 
-        def written(n: Column) -> Column:
-            pair = feistel(F.floor(n / DAYS[1]), n % DAYS[1], F.lit(DAYS[0]), F.lit(DAYS[1]), key, F.lit("date"))
-            new = bind(pair, lambda p: (p["left"] * DAYS[1] + p["right"]).cast("int"))
-            return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new), pattern)
+    def late(n: Column) -> Column:
+        # Permuted on until the day is above 12 again, so that the result
+        # cannot be read day first and stays one-to-one.
+        on = lambda m, _: F.when(F.dayofmonth(F.date_add(first, m)) > 12, m).otherwise(permuted(m))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(64)), permuted(n), on)
 
-        return bind(day, lambda n: F.when(n.isNull(), value).otherwise(written(n)))
+    def moved(pattern: str, new: Callable[[Column], Column] = permuted, other: Column = value) -> Column:
+        day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), first)
+        written = lambda n: F.date_format(F.date_add(first, new(n)), pattern)
+        return bind(day, lambda n: F.when(n.isNull(), other).otherwise(written(n)))
 
     dotted = F.when(value.contains("."), moved("dd.MM.yyyy"))
-    return dotted.when(value.contains("/"), moved("dd/MM/yyyy")).otherwise(moved("yyyy-MM-dd"))
+    return dotted.when(value.contains("/"), moved("dd/MM/yyyy", other=moved("MM/dd/yyyy", late))).otherwise(moved("yyyy-MM-dd"))
 
 
 def _secret(value: Column, key: str) -> Column:
     name = F.regexp_extract(value, r"^.*?[=:]\s*[\"']?", 0)
     return bind(
         F.substr(value, F.length(name) + 1),
-        lambda held: F.concat(name, F.substr(_digest(key, "secret", held), F.lit(1), F.length(held))),
+        lambda held: F.concat(name, bind(_digest(key, "secret", held), lambda d: F.rpad(d, F.length(held), d))),
     )
 
 
@@ -175,7 +191,7 @@ def pseudonym(value: Column, key: str) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     mailbox = F.concat(F.lit("user-"), F.substring(_digest(key, "mailbox", F.lower(value)), 1, 16))
     return (
-        F.when(whole(SECRET), _secret(value, key))
+        F.when(value.rlike("^" + SECRET_NAME), _secret(value, key))
         .when(value.contains("@"), F.concat(mailbox, F.regexp_extract(value, "@.*$", 0)))
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(_digest(key, "key", value), 1, 16))))
         .when(whole(ADDRESS), _address(value, key))

@@ -239,6 +239,22 @@ def test_pseudonyms_keep_format_and_link_values(spark):
     assert sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def test_secrets_go_whole_and_dates_may_start_with_the_month(spark):
+    # Invented secrets.
+    secrets = ["k3Y" * 70, "eyJhbGci.eyJzdWIi.c2lnbmF0", "S3cret!pw9", "x" * 20_000, 'two words\\"more']
+    shapes = ["token={}, then", "token: {}", "password: {}.", "secret={}", '{{"password": "{}", "a": 1}}']
+    rows = [shape.format(secret) for shape, secret in zip(shapes, secrets)] + ["on 03/25/2021"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = by_id(pii.pseudonymize(docs, "k"))
+    for i, (shape, secret) in enumerate(zip(shapes, secrets)):
+        before, after = shape.format("\n").split("\n")
+        text = got[i]["text"]
+        assert text.startswith(before) and text.endswith(after) and len(text) == len(rows[i])
+        assert re.fullmatch("[0-9a-f]+", text[len(before) : len(text) - len(after)])
+    month, day = re.fullmatch(r"on (\d\d)/(\d\d)/\d{4}", got[5]["text"]).groups()
+    assert got[5]["n_replaced"] == 1 and int(month) <= 12 < int(day)
+
+
 def test_digit_permutation_is_one_to_one(spark):
     digits = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert digits.select(pii.permuted_digits(F.col("d"), "k", "t").alias("p")).distinct().where("length(p) = 3").count() == 1000
