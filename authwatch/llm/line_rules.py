@@ -20,8 +20,10 @@ from authwatch.llm.common import bind, documents, with_text, words
 
 SYMBOLS = "#*$%&|<>"
 # Characters that prose hardly uses, apart from the bar, which navigation has.
-DECORATION = "#*$%&<>!?=~^{}\\_"
+DECORATION = "#*$%&<>=~^{}\\_"
 BARS = "|»›•·"
+# A bullet that opens a line, and quotes around words, are not counted.
+PLAIN = r"^\s*[*•·›»]\s+|[«‹]([^«»‹›]*)[»›]|[»›]([^«»‹›]*)[«‹]"
 # Openings of lines that are notices about a text rather than part of it.
 NOTICES = (
     "licensed under",
@@ -49,14 +51,26 @@ def _count(text: Column, characters: str) -> Column:
     return F.regexp_count(text, F.lit("[" + re.sub(r"([\\^\]\[-])", r"\\\1", characters) + "]"))
 
 
-def line_fault(line: Column, n_words: Column, max_decoration: float = 0.3, max_bars: float = 0.15) -> Column:
+def line_fault(
+    line: Column,
+    n_words: Column,
+    max_decoration: float = 0.3,
+    max_bars: float = 0.15,
+    min_marks: int = 2,
+    notice_words: int = 15,
+) -> Column:
     """Why a line of `n_words` words is removed: `navigation`, `decoration`,
-    `notice`, or null. The limits are characters per word."""
+    `notice`, or null. The first two limits are characters per word, and hold from `min_marks`
+    characters on; a notice has at most `notice_words` words."""
     notice = r"(?i)^\W*(?:" + "|".join(NOTICES) + r")(?!\p{L})"
+    plain = F.regexp_replace(line, PLAIN, "$1$2")
+    too_many = lambda marks, limit: (_count(line, marks) >= min_marks) & (
+        _count(plain, marks) > F.greatest(n_words * limit, F.lit(min_marks - 1))
+    )
     return (
-        F.when(_count(line, BARS) > n_words * max_bars, F.lit("navigation"))
-        .when(_count(line, DECORATION) > n_words * max_decoration, F.lit("decoration"))
-        .when(line.rlike(notice), F.lit("notice"))
+        F.when(too_many(BARS, max_bars), F.lit("navigation"))
+        .when(too_many(DECORATION, max_decoration), F.lit("decoration"))
+        .when((n_words <= notice_words) & line.rlike(notice), F.lit("notice"))
     )
 
 

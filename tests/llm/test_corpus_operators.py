@@ -137,6 +137,13 @@ def test_failing_lines_go_and_the_rest_stays(spark):
     assert line_rules.clean_documents(docs).first()["text"] == text.replace("Licensed under the terms below.\n", "")
 
 
+def test_short_clean_lines_stay(spark):
+    law = "Copyright law changed in 1976, and " + prose(8, 20)
+    lines = ["How are you?", "Well!", "• Two eggs", "Il dit « bonjour » hier", law, "a | b | c", "*** $$$ sale"]
+    docs = spark.createDataFrame([(1, "\n".join([prose(5, 80), *lines]))], "doc_id long, text string")
+    assert line_rules.clean_documents(docs).first()["text"].split("\n")[1:] == lines[:5]
+
+
 def test_repeated_passages_match_a_plain_search(docs):
     seen, got = set(), by_id(repeats.remove_repeats(docs))
     for i, text in enumerate(texts()):
