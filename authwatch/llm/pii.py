@@ -14,6 +14,7 @@ texts that hold a candidate do more than one scan.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +22,19 @@ from pyspark.sql import functions as F
 
 from authwatch.llm.common import bind, documents, with_text
 
+KEY_SETTING = "authwatch.pseudonym.key"
 ROUNDS = 10
 FIRST_DAY = "1900-01-01"
 # Days from 1900 to 2099: 17 * 4297.
 DAYS = (17, 4297)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
+# `secret:` and the like also open plain prose, so what follows a colon there has
+# to be in quotes or hold more than letters.
 SECRET_NAME = (
-    r"(?i:(?<![\p{L}\p{N}])(?:password|passwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3})"
+    r"(?i:(?<![\p{L}\p{N}])(?:(?:password|passwd)[\"']?\s{0,3}[=:]|(?:secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}"
+    r"(?:=|:(?=\s{0,3}(?:[\"']|[\p{L}.,;:)\]}>]*+[^\s\p{L}.,;:)\]}>]))))\s{0,3})"
 )
 # In quotes, all up to the closing one. Else all up to white space, without
 # the quotes, brackets and stops that end it. At least 8 characters.
@@ -229,8 +234,14 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The session setting `authwatch.pseudonym.key`; set your own in production."""
-    return spark.conf.get("authwatch.pseudonym.key", "authwatch")
+    """The session setting `authwatch.pseudonym.key`.
+
+    Without one, a key is drawn and kept for the session: who knows the key can
+    reverse pseudonyms, so none is built in. Set your own to link later runs.
+    """
+    if spark.conf.get(KEY_SETTING, None) is None:
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
