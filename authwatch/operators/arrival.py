@@ -237,6 +237,8 @@ def arrival_counts(
     # get real values; integral payload columns get 0 rather than null, so a
     # batch holding carry rows keeps them integral in pandas.
     def filler(field: T.StructField):
+        if field.name in groups:
+            return F.col(field.name)
         if field.name == time_us:
             return F.col("_t")
         if field.name == seq or isinstance(field.dataType, IntegralType):
@@ -245,10 +247,9 @@ def arrival_counts(
             return F.lit(0).cast(field.dataType)
         return F.lit(None).cast(field.dataType)
 
-    carry_rows = carries.select(
-        *[filler(f).alias(f.name) for f in df.schema.fields], *part, "_kind", "_n"
-    )
-    data_rows = prepared.select(*df.columns, *part, F.lit(_DATA).alias("_kind"), F.lit(0).cast("long").alias("_n"))
+    own = [c for c in part if c not in groups]
+    carry_rows = carries.select(*[filler(f).alias(f.name) for f in df.schema.fields], *own, "_kind", "_n")
+    data_rows = prepared.select(*df.columns, *own, F.lit(_DATA).alias("_kind"), F.lit(0).cast("long").alias("_n"))
     laid_out = (
         data_rows.unionByName(carry_rows)
         .repartition(*part)
@@ -256,3 +257,25 @@ def arrival_counts(
     )
     run = _arrival_counter(df.columns, part, window_col, time_us, count_col, fixed, carried=True)
     return laid_out.mapInPandas(run, schema)
+
+
+def still_live(
+    df: DataFrame, *, key: str, time_us: str, window_us: int, seq: str, split_seq=FROM_SESSION
+) -> DataFrame:
+    """The rows that later arrivals of their key still count.
+
+    A row is gone once a later one of its key is `window_us` or more ahead of
+    it. Counting goes on from these rows as it would from all of them: the
+    latest time of a key is always among them. Split like `arrival_counts`.
+    """
+    split_seq = split_setting(df.sparkSession, ARRIVAL_SPLIT_CONF, split_seq, DEFAULT_SPLIT_SEQ)
+    chunk = F.lit(0).cast("long") if split_seq is None else floor_bucket(F.col(seq), int(split_seq))
+    state, t = ["_key"], F.col(time_us)
+    placed = df.withColumns({"_key": F.struct(key), "_c": chunk})
+    ahead = Window.unboundedPreceding, -1
+    later = F.max("_m").over(Window.partitionBy(*state).orderBy(F.desc("_c")).rowsBetween(*ahead))
+    chunks = placed.groupBy(*state, "_c").agg(F.max(t).alias("_m")).select(*state, "_c", later.alias("_later"))
+    after = F.max(t).over(Window.partitionBy(*state, "_c").orderBy(F.desc(seq)).rowsBetween(*ahead))
+    newest = F.greatest("_after", "_later")
+    live = newest.isNull() | (t + int(window_us) > newest)
+    return placed.withColumn("_after", after).join(chunks, [*state, "_c"]).where(live).select(*df.columns)

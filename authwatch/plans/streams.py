@@ -17,9 +17,8 @@ from authwatch.plans.common import run_dir
 from authwatch.schemas import LOGGED_ALERT
 from authwatch.sources.tables import read_table, table_path
 from authwatch.sources.topic import KAFKA_ORDER, KafkaTopic, topic_stream
-from authwatch.streaming.detection import StreamPaths, run_until_drained, start_detection
+from authwatch.streaming.detection import BY_SEQUENCE, LiveDetection, StreamPaths, read_stream_alerts, run_until_drained
 from authwatch.streaming.ingest import raw_results_stream, start_ingest
-from authwatch.streaming.state import STREAM_ALERT
 
 DEFAULT_RULE = BruteForceRule(threshold=5, window_seconds=60)
 
@@ -29,11 +28,6 @@ def deployment(spark: SparkSession, name: str, out_dir: str | None = None) -> St
     return StreamPaths(alerts=f"{base}/alerts", rejects=f"{base}/rejects", checkpoint=f"{base}/checkpoint")
 
 
-def read_stream_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The alerts a detection deployment has committed so far."""
-    return spark.read.schema(STREAM_ALERT).json(paths.alerts)
-
-
 def run_detection(
     spark: SparkSession,
     source: str | KafkaTopic,
@@ -42,7 +36,7 @@ def run_detection(
     *,
     max_files_per_trigger: int | None = None,
     timeout_seconds: float | None = None,
-    event_time_lateness: str | None = None,
+    lateness_seconds: float | None = None,
     order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Drain the topic through continuous detection and return the alerts.
@@ -50,10 +44,10 @@ def run_detection(
     order: columns that give the order of arrival; by default broker order for
         Kafka, whose messages have no msg_seq, else msg_seq.
     """
-    order = order or (KAFKA_ORDER if isinstance(source, KafkaTopic) else ("msg_seq",))
-    messages = topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    queries = start_detection(messages, rules, paths, order=order, event_time_lateness=event_time_lateness)
-    run_until_drained(queries, timeout_seconds)
+    order = order or (KAFKA_ORDER if isinstance(source, KafkaTopic) else BY_SEQUENCE)
+    job = LiveDetection(rules, paths, order=order, lateness_seconds=lateness_seconds)
+    run_until_drained([job.start(topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger))], timeout_seconds)
+    job.finish(spark)
     return read_stream_alerts(spark, paths)
 
 
@@ -74,7 +68,7 @@ def live_alert_log(
     src = source if source is not None else table_path(data_dir, "event_messages")
     paths = deployment(spark, "live_alert_log", out_dir)
     run_detection(spark, src, [DEFAULT_RULE], paths, order=KAFKA_ORDER)
-    return spark.read.schema(LOGGED_ALERT).json(paths.alerts)
+    return read_stream_alerts(spark, paths, LOGGED_ALERT)
 
 
 def stream_alerts_event_time(
@@ -85,14 +79,14 @@ def stream_alerts_event_time(
     watermark has not yet passed are still pending when the topic is drained."""
     src = source if source is not None else table_path(data_dir, "event_messages")
     paths = deployment(spark, "stream_alerts_event_time", out_dir)
-    return run_detection(spark, src, [DEFAULT_RULE], paths, event_time_lateness="10 seconds")
+    return run_detection(spark, src, [DEFAULT_RULE], paths, lateness_seconds=10)
 
 
 def stream_multi_rule(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | KafkaTopic | None = None
 ) -> DataFrame:
-    """Continuous detection with every valid, enabled rule in one stateful
-    step per address, each rule keeping its own counts."""
+    """Continuous detection with every valid, enabled rule in one pass over
+    each micro-batch, each rule keeping its own counts."""
     rules = rules_from_specs(read_table(spark, data_dir, "rule_specs"))
     src = source if source is not None else table_path(data_dir, "event_messages")
     return run_detection(spark, src, rules, deployment(spark, "stream_multi_rule", out_dir))

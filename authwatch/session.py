@@ -116,3 +116,14 @@ def delete_own_files(spark: SparkSession, paths) -> None:
         crc = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath.getParent(), "." + hpath.getName() + ".crc")
         if fs.exists(crc):
             fs.delete(crc, False)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step."""
+    fs, hpath = _fs(spark, path)
+    fs.createNewFile(hpath)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible files directly in `folder`, empty ones too."""
+    return [path.rsplit("/", 1)[-1] for path in list_data_files(spark, folder)]

@@ -125,7 +125,7 @@ def _event_time(spark, batches):
     topic, paths = Topic(spark, root), _paths(root)
     for b in batches:
         topic.send([(BASE + t, ip, oc) for t, ip, oc in b])
-    got = run_detection(spark, topic.folder, [RULE], paths, max_files_per_trigger=1, event_time_lateness="10 seconds")
+    got = run_detection(spark, topic.folder, [RULE], paths, max_files_per_trigger=1, lateness_seconds=10)
     return sorted((r["source_ip"], r["timestamp"] - BASE, r["count"]) for r in got.collect())
 
 
