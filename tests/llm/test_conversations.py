@@ -64,7 +64,7 @@ ROWS = [
     (None, 7, "system", "Be kind."), (None, 8, "user", "Why?"),
     (4, 1, "", "A role without a name."),
     (5, 1, "user", "x" * 300_000 + "."), (5, 2, "assistant", "Done!  \n"),
-]
+]
 EXPECTED = {
     1: (0, 0, 0, 0, 0, 0, "KK", sha("user:Is it late?", "assistant:Yes.")),
     2: (2, 0, 1, 1, 0, 4, "KKD", sha("user:Hello.", "assistant:I am cut off in the")),

@@ -41,7 +41,7 @@ def texts() -> list:
     return [
         base, " ".join(near), base, prose(2, 200), None, "", " \n\t ", "one", "one two", "é ü  \n x\x1cy",
         "again and again " * 60, prose(3, 100) + "\n" + base[200:500], "a" * 50_000, "home | about | help\n" * 30,
-    ]
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -21,7 +21,7 @@ TEXTS = [
     "The cat sat on the mat.", "The cat sat on the mat.", None, "", " ", "   spaces   at\t\tthe \n\n ends   ",
     "unspellable ▁ mark", "<|endoftext|> and <s>", "Größe, façade, 中文字, 🙂🙂", "a" * 5_000, " " * 3_000 + "x",
     "antidisestablishmentarianism " * 3_000, "0123456789" * 30, "\x00\x1f\x7f", "I'll we've don't",
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +90,7 @@ def test_report_counts_links_in_all_documents(docs, expected):
             sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), len(links),
             sum(often[x] == highest[x[1]] for x in links), sum(often[x] for x in links),
             hashlib.sha256(text.encode()).hexdigest() if groups else "",
-        )
+        )
 
 
 def test_no_documents_no_rows(spark):
