@@ -5,8 +5,9 @@ arithmetic is exact and independent of the session time zone. Sinks convert
 back to float epoch seconds or ISO-8601 text.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROS = 1_000_000
 
@@ -16,6 +17,13 @@ def seconds_to_micros(seconds: Column) -> Column:
     return F.round(seconds * F.lit(float(MICROS))).cast("long")
 
 
+def event_micros(events: DataFrame, time_col: str = "timestamp") -> Column:
+    """Event time in microseconds, from float epoch seconds or a TIMESTAMP."""
+    if isinstance(events.schema[time_col].dataType, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(time_col).cast("timestamp"))
+    return seconds_to_micros(F.col(time_col).cast("double"))
+
+
 def micros_to_seconds(us: Column) -> Column:
     """Integer microseconds to float epoch seconds."""
     return (us / F.lit(float(MICROS))).cast("double")

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from authwatch.functions.timecols import MICROS, micros_to_seconds, seconds_to_micros
+from authwatch.functions.timecols import MICROS, event_micros, micros_to_seconds
+from authwatch.operators.custom import StatefulRule, run_rule_set
 from authwatch.operators.filters import FAILURE, SUCCESS, failed_ssh_events, ssh_logins
 from authwatch.operators.rules import FailureCountRule
 from authwatch.operators.scopes import SERIAL, Scope
@@ -28,14 +29,6 @@ from authwatch.session import FROM_SESSION, TIME_SPLIT_CONF, split_setting
 ALERT_COLUMNS = ["strategy", "rule", "source_ip", "count", "window_seconds", "timestamp"]
 
 
-def event_micros(events: DataFrame, time_col: str = "timestamp") -> Column:
-    """Event time in microseconds, from float epoch seconds or a TIMESTAMP."""
-    dtype = events.schema[time_col].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(time_col).cast("timestamp"))
-    return seconds_to_micros(F.col(time_col).cast("double"))
-
-
 def _alert_time(events: DataFrame, time_col: str) -> Column:
     dtype = events.schema[time_col].dataType
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -59,7 +52,7 @@ def _lookup(values: list, index: Column, dtype: str) -> Column:
 
 def detect_scopes(
     events: DataFrame,
-    rules: Sequence[FailureCountRule],
+    rules: Sequence[FailureCountRule | StatefulRule],
     scopes: Sequence[Scope],
     *,
     seq_col: str = "event_seq",
@@ -70,6 +63,8 @@ def detect_scopes(
 ) -> DataFrame:
     """Alerts of every rule under every scope, labelled by scope.
 
+    rules: rules that count failures, and rules with code of their own, mixed as
+        needed; the latter run together in one pass (see `run_rule_set`).
     events: auth events with source_type, source_ip, outcome, a time column
         (float epoch seconds or TIMESTAMP) and a tie-break column `seq_col`.
     keep: extra input columns to carry onto each alert (e.g. the sequence).
@@ -88,6 +83,14 @@ def detect_scopes(
     keep = list(dict.fromkeys([*by, *keep]))
     spark = events.sparkSession
     out_cols = list(keep) + ALERT_COLUMNS
+    written = [r for r in rules if isinstance(r, StatefulRule)]
+    if written and scopes:
+        own = run_rule_set(events, written, scopes, seq_col=seq_col, time_col=time_col, keep=keep, by=by, split_seconds=split_seconds)
+        counting = [r for r in rules if r not in written]
+        if not counting:
+            return own.select(*out_cols)
+        options = dict(seq_col=seq_col, time_col=time_col, split_seconds=split_seconds, keep=keep, by=by)
+        return detect_scopes(events, counting, scopes, **options).unionByName(own.select(*out_cols))
     if not rules or not scopes:
         schema = T.StructType(
             [events.schema[c] for c in keep]
@@ -197,12 +200,12 @@ def detect_scopes(
 
 def detect(
     events: DataFrame,
-    rules: Sequence[FailureCountRule] | FailureCountRule,
+    rules: Sequence[FailureCountRule | StatefulRule] | FailureCountRule | StatefulRule,
     scope: Scope = SERIAL,
     **kwargs,
 ) -> DataFrame:
     """Alerts of a rule set under one scope; see `detect_scopes`."""
-    if isinstance(rules, FailureCountRule):
+    if isinstance(rules, (FailureCountRule, StatefulRule)):
         rules = [rules]
     return detect_scopes(events, rules, [scope], **kwargs)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from authwatch.functions.timecols import MICROS, seconds_to_micros
 from authwatch.operators.arrival import arrival_counts
 from authwatch.operators.comparison import strategy_comparison as compare_strategies
-from authwatch.operators.custom import SuccessAfterFailures, run_rule
+from authwatch.operators.custom import FailureStreak, SuccessAfterFailures, run_rule
 from authwatch.operators.detect import detect, detect_scopes, failure_counts
 from authwatch.operators.filters import failed_ssh_events as failed_ssh, untimed_events
 from authwatch.operators.ordering import time_ordered
@@ -234,6 +234,14 @@ def mixed_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_scopes(auth_events(spark, data_dir), [BruteForceRule(5, 60), GuessedPasswordRule(3, 300)], scopes)
 
 
+def user_rule_set_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured rules and one with code of its own, ten failures in a row,
+    in one rule set under every scope preset."""
+    rules = [*_configured_rules(spark, data_dir), FailureStreak(10)]
+    scopes = scopes_from_presets(read_table(spark, data_dir, "scope_presets"))
+    return detect_scopes(auth_events(spark, data_dir), rules, scopes)
+
+
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's brute-force alerts and guessed passwords, grouped into
     incidents that 1800 quiet seconds part."""
