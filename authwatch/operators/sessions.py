@@ -43,6 +43,18 @@ def _sessions(alerts: DataFrame, gap_seconds: int, sums: dict[str, Column], peak
     )
 
 
+def with_sessions(rows: DataFrame, keys: list[str], time_us: str, gap_us: int) -> DataFrame:
+    """Add `_session`: rows of the same keys, parted where more than `gap_us`
+    lie between two of them. Numbered by key; put in order as in `_sessions`.
+    """
+    placed = rows.withColumns({"_of": F.struct(*keys), "_bucket": floor_bucket(F.col(time_us), gap_us)})
+    buckets = placed.groupBy("_of", "_bucket").agg(F.min(time_us).alias("first"), F.max(time_us).alias("last"))
+    in_order = Window.partitionBy("_of").orderBy("_bucket")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap_us, F.lit(True)).cast("long")
+    numbered = buckets.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(in_order))
+    return placed.join(numbered.select("_of", "_bucket", "_session"), ["_of", "_bucket"]).drop("_of", "_bucket")
+
+
 def attack_sessions(alerts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each address's alerts, grouped into sessions parted by quiet gaps.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from authwatch.functions.timecols import MICROS, seconds_to_micros
 from authwatch.operators.arrival import arrival_counts
+from authwatch.operators.bans import ban_replay as replay_bans
 from authwatch.operators.comparison import strategy_comparison as compare_strategies
 from authwatch.operators.custom import FailureStreak, SuccessAfterFailures, run_rule
 from authwatch.operators.detect import detect, detect_scopes, failure_counts
@@ -242,6 +243,12 @@ def user_rule_set_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_scopes(auth_events(spark, data_dir), rules, scopes)
 
 
+def ban_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bans of 10 minutes that 5 failures in a minute would have brought, and
+    the logins each would have stopped."""
+    return replay_bans(auth_events(spark, data_dir))
+
+
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's brute-force alerts and guessed passwords, grouped into
     incidents that 1800 quiet seconds part."""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authwatch.operators.detect import detect
+from authwatch.operators.distributed import distributed_attacks as find_distributed_attacks
+from authwatch.operators.filters import failed_ssh_events
 from authwatch.operators.normalize import normalize_results, ssh_events
 from authwatch.operators.rules import BruteForceRule
 from authwatch.operators.scopes import Scope
@@ -69,3 +71,8 @@ def brute_force_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
     events = ssh_events(read_table(spark, data_dir, "raw_results"))
     alerts = detect(events, BruteForceRule(5, 60), Scope("per_target", keys=target), seq_col="result_id")
     return alerts.select("rule", "source_ip", *target, "count", "window_seconds", "timestamp")
+
+
+def distributed_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attacks in which at least 5 addresses fail at one service within a minute."""
+    return find_distributed_attacks(failed_ssh_events(ssh_events(read_table(spark, data_dir, "raw_results"))))

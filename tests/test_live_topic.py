@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from authwatch.plans.streams import live_alert_log
-from authwatch.plans.topic import event_archive, messages_to_auth_events
+from authwatch.plans.topic import event_archive, messages_to_auth_events, search_documents
 from authwatch.sources.tables import read_table
 
 
@@ -39,3 +39,26 @@ def test_archiving_again_adds_nothing(spark, data_root):
     assert first and ids.distinct().count() == ids.count()
     assert event_archive(spark, data_dir, folder, archive=f"{folder}/archive").count() == first
     assert once.where("event_date != to_date(timestamp)").isEmpty()
+
+
+def _from_broker(spark, data_dir: str, folder: str) -> str:
+    """The topic without a sequence of its own, as a broker delivers it."""
+    messages = read_table(spark, data_dir, "event_messages")
+    messages.withColumn("msg_seq", F.lit(None).cast("long")).write.parquet(f"{folder}/unnumbered")
+    return f"{folder}/unnumbered"
+
+
+def test_archiving_a_broker_topic_again_adds_nothing(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic = _from_broker(spark, f"{data_root}/odd", folder)
+    first, again = (event_archive(spark, "", folder, topic, f"{folder}/archive").count() for _ in range(2))
+    assert first == again > 0
+
+
+def test_forwarding_again_adds_no_documents(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic = _from_broker(spark, f"{data_root}/odd", folder)
+    first = search_documents(spark, "", folder, topic, f"{folder}/store").toPandas()
+    again = search_documents(spark, "", folder, topic, f"{folder}/store").toPandas()
+    assert len(first) == len(again) == first["doc_id"].nunique() > 0
+    assert (first["index_name"] == "ids-events-" + first["timestamp"].dt.strftime("%Y.%m.%d")).all()
