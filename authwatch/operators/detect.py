@@ -2,10 +2,10 @@
 
 `detect(events, rules, scope)` returns the alerts of every rule, each rule
 keeping its own counts, with the scope's label as `strategy`. All rules and
-scopes share one scan and one shuffle: each failure is expanded once per
-(rule, bucket setting) and the combination index becomes part of the window
-key. Scopes that differ only in their label (`serial` and `batch`, since the
-rule always keys on the address) are counted once and labelled after the
+scopes share one scan and one count for each distinct window. A scope with
+buckets needs no count of its own: within a bucket, the trailing window holds
+either the same failures or all since the bucket began, whichever are fewer.
+So each failure's place in its bucket is enough. Labels are added after the
 threshold filter.
 """
 
@@ -23,7 +23,7 @@ from authwatch.operators.custom import StatefulRule, run_rule_set
 from authwatch.operators.filters import FAILURE, SUCCESS, failed_ssh_events, ssh_logins
 from authwatch.operators.rules import FailureCountRule
 from authwatch.operators.scopes import SERIAL, Scope
-from authwatch.operators.trailing import DEFAULT_SPLIT_SECONDS, trailing_counts
+from authwatch.operators.trailing import DEFAULT_SPLIT_SECONDS, bucket_places, trailing_counts
 from authwatch.session import FROM_SESSION, TIME_SPLIT_CONF, split_setting
 
 ALERT_COLUMNS = ["strategy", "rule", "source_ip", "count", "window_seconds", "timestamp"]
@@ -115,62 +115,67 @@ def detect_scopes(
         labels[settings.index(s.bucket_seconds)].append(s.label)
 
     # Rules that share a window share one count; they differ only in the
-    # threshold applied afterwards. Count once per (window, bucket setting).
+    # threshold applied afterwards.
     windows = list(dict.fromkeys(r.window_seconds for r in rules))
-    combos = [(w, b, lab) for b, lab in zip(settings, labels) for w in windows]
-    n = len(combos)
-    fan = [[(r.name, r.threshold, r.alerts_on) for r in rules if r.window_seconds == w] for w, _, _ in combos]
+    fan = [[r for r in rules if r.window_seconds == w] for w in windows]
     on_success = any(r.alerts_on == SUCCESS for r in rules)
-    windows_s = [w for w, _, _ in combos]
-    windows_us = [w * MICROS for w in windows_s]
-    buckets_us = [None if b is None else b * MICROS for _, b, _ in combos]
+    windows_us = [w * MICROS for w in windows]
+    split_us = _split_us(events, split_seconds)
 
     carried = list(dict.fromkeys([seq_col, "source_ip", time_col, *keep]))
     logins = ssh_logins(events, time_col) if on_success else failed_ssh_events(events, time_col)
     failed = [(F.col("outcome") == FAILURE).alias("_failed")] if on_success else []
     logins = logins.select(*carried, event_micros(events, time_col).alias("_us"), *failed)
-    if n == 1:
-        combo = logins.withColumn("_ci", F.lit(0))
-    else:
-        combo = logins.withColumn("_ci", F.explode(F.array(*[F.lit(i) for i in range(n)])))
-    ci = F.col("_ci")
+    buckets = [b * MICROS for b in settings if b is not None]
+    if buckets:
+        logins = bucket_places(
+            logins,
+            keys=["source_ip", *by],
+            time_us="_us",
+            tiebreak=seq_col,
+            buckets_us=buckets,
+            split_us=split_us,
+            counted_if="_failed" if on_success else None,
+        )
+    logins = logins.withColumn("_wi", F.lit(0) if len(windows) == 1 else F.explode(F.array(*map(F.lit, range(len(windows))))))
+    wi = F.col("_wi")
     if on_success:
         # A success matters only where a rule alerts on it.
-        asked = [i for i, f in enumerate(fan) if any(outcome == SUCCESS for *_, outcome in f)]
-        combo = combo.where(F.col("_failed") | ci.isin(asked))
-    if all(b is None for b in buckets_us):
-        bucket_len = None
-    elif n == 1:
-        bucket_len = F.lit(buckets_us[0]).cast("long")
-    else:
-        bucket_len = F.element_at(F.array(*[F.lit(b).cast("long") for b in buckets_us]), ci + 1)
+        asked = [i for i, f in enumerate(fan) if any(r.alerts_on == SUCCESS for r in f)]
+        logins = logins.where(F.col("_failed") | wi.isin(asked))
 
     counted = trailing_counts(
-        combo,
+        logins,
         key="source_ip",
         time_us="_us",
-        window_us=_lookup(windows_us, ci, "long"),
+        window_us=_lookup(windows_us, wi, "long"),
         tiebreak=seq_col,
-        bucket_us=bucket_len,
-        split_us=_split_us(events, split_seconds),
-        groups=("_ci", *by),
+        split_us=split_us,
+        groups=("_wi", *by),
         max_window_us=max(windows_us),
         counted_if="_failed" if on_success else None,
     )
-    alerts = counted.where(F.col("count") >= _lookup([min(t for _, t, _ in f) for f in fan], ci, "long"))
+    enough = F.col("count") >= _lookup([min(r.threshold for r in f) for f in fan], wi, "long")
+    alerts = counted.where(enough)
+    if buckets:
+        # Of the window and the bucket, the one that began later holds the rows to count.
+        places = iter(range(len(buckets)))
+        counts = [F.col("count") if b is None else F.least("count", F.col("_places")[next(places)]) for b in settings]
+        scoped = F.array(*[F.struct(c.alias("count"), F.lit(i).alias("setting")) for i, c in enumerate(counts)])
+        alerts = alerts.withColumn("_scoped", F.explode(scoped)).withColumn("count", F.col("_scoped.count")).where(enough)
     if not on_success and all(len(f) == 1 for f in fan):
-        alerts = alerts.withColumn("_rule", _lookup([f[0][0] for f in fan], ci, "string"))
+        alerts = alerts.withColumn("_rule", _lookup([f[0].name for f in fan], wi, "string"))
     else:
-        per_combo = F.array(
+        per_window = F.array(
             *[
                 F.array(
                     *[
                         F.struct(
-                            F.lit(name).alias("name"),
-                            F.lit(t).cast("long").alias("threshold"),
-                            F.lit(outcome == FAILURE).alias("failed"),
+                            F.lit(r.name).alias("name"),
+                            F.lit(r.threshold).cast("long").alias("threshold"),
+                            F.lit(r.alerts_on == FAILURE).alias("failed"),
                         )
-                        for name, t, outcome in f
+                        for r in f
                     ]
                 )
                 for f in fan
@@ -178,22 +183,22 @@ def detect_scopes(
         )
         alerting = F.col("_r.failed") == F.col("_failed") if on_success else F.lit(True)
         alerts = (
-            alerts.withColumn("_r", F.explode(F.element_at(per_combo, ci + 1)))
+            alerts.withColumn("_r", F.explode(F.element_at(per_window, wi + 1)))
             .where((F.col("count") >= F.col("_r.threshold")) & alerting)
             .withColumn("_rule", F.col("_r.name"))
         )
+    setting = F.col("_scoped.setting") if buckets else F.lit(0)
     if all(len(lab) == 1 for lab in labels):
-        strategy = _lookup([lab[0] for _, _, lab in combos], ci, "string")
+        strategy = _lookup([lab[0] for lab in labels], setting, "string")
     else:
-        label_arrays = F.array(*[F.array(*[F.lit(x) for x in lab]) for _, _, lab in combos])
-        strategy = F.explode(F.element_at(label_arrays, ci + 1))
+        strategy = F.explode(F.element_at(F.array(*[F.array(*map(F.lit, lab)) for lab in labels]), setting + 1))
     return alerts.select(
         *keep,
         strategy.alias("strategy"),
         F.col("_rule").alias("rule"),
         "source_ip",
         "count",
-        _lookup(windows_s, ci, "long").alias("window_seconds"),
+        _lookup(windows, wi, "long").alias("window_seconds"),
         _alert_time(events, time_col).alias("timestamp"),
     ).select(*out_cols)
 

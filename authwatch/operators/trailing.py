@@ -225,3 +225,38 @@ def _whole_chunk_carry(prepared: DataFrame, groups: tuple[str, ...]) -> DataFram
         )
     )
     return running.where(F.col("marker") == 1).select(*keys, "c", "_carry")
+
+
+def bucket_places(
+    df: DataFrame,
+    *,
+    keys: list[str],
+    time_us: str,
+    tiebreak: str,
+    buckets_us: list[int],
+    split_us: int | None = DEFAULT_SPLIT_SECONDS * MICROS,
+    counted_if: str | None = None,
+) -> DataFrame:
+    """Add `_places`: for each bucket length, the rows of the same keys from the
+    start of the row's epoch-aligned bucket up to the row.
+
+    Hot keys are split by time like in `trailing_counts`; a bucket longer than
+    a chunk adds up the counts of its earlier chunks, one row for each.
+    """
+    us = F.col(time_us)
+    chunk = F.lit(0).cast("long") if split_us is None else floor_bucket(us, int(split_us))
+    one = F.lit(1) if counted_if is None else F.col(counted_if).cast("int")
+    placed = df.withColumns({"_of": F.struct(*keys), "_c": chunk, "_one": one})
+    places = []
+    for i, length in enumerate(buckets_us):
+        bucket, place = f"_b{i}", f"_p{i}"
+        placed = placed.withColumn(bucket, floor_bucket(us, length))
+        so_far = Window.partitionBy("_of", "_c", bucket).orderBy(time_us, tiebreak)
+        placed = placed.withColumn(place, F.sum("_one").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        if split_us is not None and int(split_us) % length:
+            before = Window.partitionBy("_of", bucket).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+            sums = placed.groupBy("_of", bucket, "_c").agg(F.sum("_one").alias("_n")).withColumn("_before", F.sum("_n").over(before))
+            placed = placed.join(sums.drop("_n"), ["_of", bucket, "_c"])
+            placed = placed.withColumn(place, F.col(place) + F.coalesce("_before", F.lit(0))).drop("_before")
+        places.append(F.col(place))
+    return placed.select(*df.columns, F.array(*places).alias("_places"))
