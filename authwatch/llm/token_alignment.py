@@ -23,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from authwatch.llm.common import documents, stored
 # How byte-level BPE files split a text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Text that is tokenized at a time; a longer document is one such piece.
-_PIECE_BYTES = 1 << 20
+_PIECE_BYTES = 1 << 18
 
 
 def _byte_letters() -> dict[str, int]:
@@ -166,13 +167,14 @@ def _aligner(a_path: str, b_path: str) -> Aligner:
 
 def _aligned_pieces(batch: pa.RecordBatch, a_path: str, b_path: str) -> Iterator[tuple[pa.Array, Aligned]]:
     """The rows of a batch, some bytes at a time, with their alignment."""
-    texts = [t or "" for t in batch["text"].to_pylist()]
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= _PIECE_BYTES or i + 1 == len(texts):
-            yield batch["doc_id"].slice(start, i + 1 - start), _aligner(a_path, b_path).align(texts[start : i + 1])
-            start, size = i + 1, 0
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(sizes):
+        before = sizes[start - 1] if start else 0
+        rows = max(1, int(np.searchsorted(sizes, before + _PIECE_BYTES, side="right")) - start)
+        piece = batch.slice(start, rows)
+        yield piece["doc_id"], _aligner(a_path, b_path).align([t or "" for t in piece["text"].to_pylist()])
+        start += rows
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
