@@ -40,6 +40,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hash_sample(df: DataFrame, by: list[str], rows: int, count: int, seed: int) -> DataFrame:
+    """About `rows` of the `count` rows of `df`, or all if there are no more.
+
+    Each row is judged alone, by a hash of the columns `by`, so nothing is
+    sorted or gathered and reruns agree.
+    """
+    if count <= rows:
+        return df
+    steps = 1 << 40
+    return df.where(F.pmod(F.xxhash64(F.lit(seed), *by), F.lit(steps)) < int(steps * rows / count))
+
+
 def bind(value: Column, body) -> Column:
     """`body(value)` with `value` computed once per row, however often body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)
