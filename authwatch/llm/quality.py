@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.llm.common import documents, stored
+from authwatch.llm.common import documents, hash_sample, stored
 from authwatch.sources.tables import read_table
 
 SLOTS, WIDTH, NONZERO = 4096, 48, 2
@@ -160,21 +160,19 @@ def score_quality(
     docs: `doc_id`, `text`; only the text is an input of a score. labels:
         `doc_id`, `quality` (0 or 1); rows with nulls are ignored. learn_from:
         condition on doc_id for labels that may be used.
-    max_labels: most labelled rows that the network is fitted on, picked by a
-        hash of doc_id. Word vectors come from all texts, and all are scored.
+    max_labels: about the most labelled rows that the network is fitted on,
+        picked by a hash of doc_id. Word vectors come from all texts, and all are scored.
     Returns one row per row of docs: doc_id, score. Null texts count as empty.
     If the usable labels do not hold both classes, every score is their mean,
     or 0.5 without labels.
     """
     vectors = stored(docs.select("doc_id", pooled(F.col("text"), word_vectors(docs, seed)).alias("v")), "text-vectors")
     usable = labels.where(learn_from & F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    sample = (
-        vectors.join(usable, "doc_id")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "quality", "v")
-        .limit(max_labels)
-        .select("v", "quality")
-        .toArrow()
-    )
+    some = hash_sample(usable, ["doc_id"], max_labels, usable.count(), seed)
+    order = [F.xxhash64(F.lit(seed), "doc_id").alias("place"), F.xxhash64("v").alias("row")]
+    sample = vectors.join(some, "doc_id").select("v", "quality", *order).toArrow()
+    # The fit depends on the order of rows; sorted, it is the same in every run.
+    sample = sample.sort_by([(c, "ascending") for c in ("place", "quality", "row")])
     y = sample["quality"].to_numpy().astype(float)
     if len(set(y)) < 2:
         return vectors.select("doc_id", F.lit(float(y.mean()) if len(y) else 0.5).alias("score"))
