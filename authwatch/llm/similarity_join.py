@@ -12,7 +12,9 @@ they can be similar to, and nothing is lost on the way:
 * documents with equal sets are represented by one of them;
 * of two similar sets, the parts with the lowest hashes overlap too, so
   documents that share too few of those with anyone have no partner;
-* the others form families: two similar sets share one of their rarest shingles.
+* the others form families: in the order of their hashes, two similar sets have
+  a run of shingles in common. Texts that merely share a phrase have none, so
+  families stay as small as the groups of near copies, however many texts there are.
 
 A family is searched in parts of bounded size, first each within itself. One
 document of each group found then stands for it in a search across parts. What
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authwatch.llm.common import documents, stored
@@ -147,8 +149,8 @@ def _in_common(size, percent: int):
     return lacking(size, percent) // 2 + 1
 
 
-def _with_company(sets: DataFrame, percent: int) -> DataFrame:
-    """doc_id of the sets that share enough of their lowest hashes with others.
+def _with_company(known: DataFrame, percent: int) -> DataFrame:
+    """doc_id of the sets that share enough of their lowest hashes with other sets.
 
     At most `lacking` elements of a set come before its j-th one in common with
     a similar set that are not in common, so that one is among the first
@@ -157,29 +159,49 @@ def _with_company(sets: DataFrame, percent: int) -> DataFrame:
     smallest = F.ceil(F.col("n_shingles") * percent / 100).cast("long")
     spare = smallest - F.ceil(smallest * percent / 100).cast("long")
     needed = F.floor(spare / 2) + 1
-    each = sets.select("doc_id", needed.alias("needed"), F.explode("lowest").alias("shingle"))
-    shared = each.groupBy("shingle").count().where("count > 1").select("shingle")
-    return each.join(shared, "shingle").groupBy("doc_id", "needed").count().where("count >= needed").select("doc_id")
+    each = known.select("doc_id", needed.alias("needed"), F.xxhash64("digest").alias("set"), F.explode("lowest").alias("shingle"))
+    # Copies of one set are no company for each other.
+    shared = each.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("shingle")
+    own = each.select("doc_id", "needed", "shingle").join(shared, "shingle")
+    return own.groupBy("doc_id", "needed").count().where("count >= needed").select("doc_id")
 
 
-def _families(sets: DataFrame, percent: int) -> DataFrame:
-    """doc_id and family of sets that share one of their rarest shingles.
+def run_length(percent: int) -> int:
+    """How many shingles in a row two similar, unequal sets have in common at least.
 
-    In any one order of all shingles, similar sets share one among the first
-    `lacking` + 1 of each; from the rarest on, few others share it.
+    With d elements in one set only, the others form at most d + 1 runs; these
+    are shortest for d = 1 and the smallest sets that may differ by so much.
     """
-    each = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    held = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    own = Window.partitionBy("doc_id")
-    # Shingles that only one set has come first.
-    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "shingle"))
-    rarest = each.join(held, "shingle").withColumn("place", place).where(F.col("place") <= _lacking(F.col("size"), percent) + 1)
-    links = rarest.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    return connected(links).toDF("doc_id", "family")
+    union = -(-100 // (100 - percent)) if percent < 100 else 2
+    return max(1, union // 2)
+
+
+def runs(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """A hash of each run of `run_length` shingles, in ascending order of hashes.
+
+    A similar set differs by at most d elements, so the first
+    run_length * (d + 1) shingles have a run that both sets hold.
+    """
+    length = run_length(percent)
+    first = shingles[: length * (len(shingles) * (100 - percent) // percent + 1)]
+    count = max(0, len(first) - length + 1)
+    # Equal sums of different runs only make a family larger.
+    return sum((first[i : i + count] * (2 * i + 3) for i in range(length)), np.zeros(count, np.int64))
+
 
+def _families(sets: DataFrame, percent: int) -> DataFrame:
+    """doc_id and family of sets that have a run of shingles in common."""
 
-def _lacking(size: Column, percent: int) -> Column:
-    return size - F.ceil(size * percent / 100)
+    @F.arrow_udf("array<long>")
+    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = [runs(s, percent) for s in batch.to_numpy(zero_copy_only=False)]
+            yield pa.array(found, type=pa.list_(pa.int64()))
+
+    each = stored(sets.select("doc_id", F.explode(keys("shingles")).alias("run")), "runs")
+    first = each.groupBy("run").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
+    links = each.join(first, "run").select(F.col("doc_id").alias("a"), "b").distinct()
+    return connected(links).toDF("doc_id", "family")
 
 
 def _search(rows: DataFrame, percent: int) -> DataFrame:
@@ -196,7 +218,7 @@ def _parted(rows: DataFrame, part_shingles: int, salt: int) -> DataFrame:
     """rows with the number of parts of their family, and the part they are in."""
     sizes = rows.groupBy("family").agg(F.ceil(F.sum(F.size("shingles")) / part_shingles).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id", F.lit(salt)), "parts")
-    return stored(rows.join(sizes, "family").withColumn("part", part), "parts")
+    return rows.join(sizes, "family").withColumn("part", part)
 
 
 def _each(count: str) -> Column:
@@ -270,12 +292,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, part_s
     Rows without a doc_id have no component.
     """
     known = stored(_first_shingles(docs, width, percent), "shingles")
-    first = F.min(F.struct("doc_id", "n_shingles", "lowest")).alias("first")
-    equal = stored(known.where("digest is not null and doc_id is not null").groupBy("digest").agg(first), "equal")
-    company = stored(_with_company(equal.select("first.*"), percent), "company")
+    filled = known.where("digest is not null and doc_id is not null")
+    equal = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "equal")
+    company = _with_company(filled, percent).join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    company = stored(company, "company")
     sets = stored(shingle_sets(docs.join(company, "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]), "sets")
     roots = linked_sets(sets, _families(sets, percent), percent, part_shingles)
-    named = equal.select("digest", F.col("first.doc_id").alias("first_id")).join(roots.toDF("first_id", "root"), "first_id", "left")
+    named = equal.join(roots.toDF("first_id", "root"), "first_id", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "first_id", "doc_id"))
     return (
         known.select("doc_id", "n_shingles", "digest")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from authwatch.llm.similarity_join import Lists, similar_documents
+from authwatch.llm.similarity_join import Lists, _families, runs, similar_documents
 
 DOCS = "doc_id long, text string, shingles int, root string, family int, part int"
 
@@ -76,3 +76,29 @@ def test_lists_find_one_partner_in_each_other_group():
             found = lists.partners(wanted, int(groups[i]))
             assert set(found) <= set(near)
             assert sorted(groups[found]) == sorted({int(groups[j]) for j in near} - {int(groups[i])})
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85, 97])
+def test_similar_sets_have_a_run_in_common(percent):
+    rng = np.random.default_rng(percent)
+    for size in [3, 7, 8, 14, 20, 27, 40, 300] * 40:
+        union = np.sort(rng.choice(2**62, size, replace=False))
+        apart = size * (100 - percent) // 100
+        # The sets differ at even distances, or at the lowest hashes.
+        odd = np.linspace(0, size - 1, apart + 2).astype(int)[1:-1] if rng.random() < 0.7 else np.arange(apart)
+        side = rng.random(len(odd)) < rng.random()
+        a, b = np.delete(union, odd[side]), np.delete(union, odd[~side])
+        if len(a) != len(union) or len(b) != len(union):
+            assert len(np.intersect1d(runs(a, percent), runs(b, percent)))
+
+
+def test_sets_of_shared_passages_are_no_family(spark):
+    """Invented sets that share a passage with every other one, and a near copy."""
+    rng = np.random.default_rng(5)
+    passages = rng.integers(-(2**62), 2**62, size=(41, 41, 40))
+    sets = [np.unique([passages[min(i, j), max(i, j)] for j in range(41) if j != i]) for i in range(41)]
+    sets.append(sets[0][5:])
+    table = spark.createDataFrame([(i, s.tolist()) for i, s in enumerate(sets)], "doc_id long, shingles array<long>")
+    family = {r["doc_id"]: r["family"] for r in _families(table, 85).collect()}
+    assert family[41] == family[0]
+    assert max(list(family.values()).count(f) for f in family.values()) < 10
