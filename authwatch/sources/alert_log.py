@@ -1,6 +1,7 @@
 """The JSON Lines alert log: append stamped alerts, read lines back.
 
-The log is a folder of JSON Lines files. Every append writes a subfolder of its
+The log is a folder of JSON Lines files, compressed by gzip: alerts repeat each other,
+and a set of rules and scopes may raise dozens for one login. Every append writes a subfolder of its
 own, so runs that append at the same time share nothing and the log is never
 listed. Each line is one flat object: `logged_at`, `strategy`, then the alert's
 own fields.
@@ -18,7 +19,9 @@ from authwatch.schemas import ALERT, LOGGED_ALERT, LOGGED_ALERT_FIELDS
 from authwatch.session import delete_own_files, list_data_files, run_id
 
 # Write every field, nulls as JSON null, and leave no _SUCCESS marker.
-_WRITE_OPTIONS = {"ignoreNullFields": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WRITE_OPTIONS = {"compression": "gzip", "ignoreNullFields": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Bytes of a gzip file without content.
+_EMPTY_FILE = 20
 
 
 def stamp_alerts(alerts: DataFrame, strategy: str, logged_at: float | None = None) -> DataFrame:
@@ -57,7 +60,7 @@ def append_alerts(
         alerts = stamp_alerts(alerts, strategy if strategy is not None else "", logged_at)
     own = f"{log_dir.rstrip('/')}/{run_id()}"
     alerts.write.mode("errorifexists").options(**_WRITE_OPTIONS).json(own)
-    delete_own_files(alerts.sparkSession, [p for p, n in list_data_files(alerts.sparkSession, own).items() if n == 0])
+    delete_own_files(alerts.sparkSession, [p for p, n in list_data_files(alerts.sparkSession, own).items() if n <= _EMPTY_FILE])
     return alerts.sparkSession.read.schema(alerts.schema).json(own)
 
 

@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -88,3 +89,16 @@ def test_line_parsing(spark):
     assert sorted(r.line_id for r in bad.collect()) == [4, 5, 6, 7, 8, 9, 10]
     first = good.where("line_id = 0").collect()[0]
     assert (first["count"], first.window_seconds, first.timestamp) == (5, 60, 2.5)
+
+
+def test_log_stays_small_with_many_alerts_for_each_login(spark, scratch):
+    log_dir = f"{scratch}/many-alerts"
+    alerts = spark.range(0, 20_000, numPartitions=2).selectExpr(
+        "'daily' AS strategy", "'ssh_brute_force' AS rule", "'203.0.113.9' AS source_ip", "id AS count",
+        "60L AS window_seconds", "CAST(id AS DOUBLE) AS timestamp",
+    )
+    appended = append_alerts(alerts, log_dir)
+    assert appended.count() == read_alert_log(spark, log_dir).count() == 20_000
+    text = read_log_lines(spark, log_dir).selectExpr("sum(length(line))").first()[0]
+    files = [p for p in Path(log_dir).rglob("*") if p.is_file()]
+    assert sum(p.stat().st_size for p in files) * 8 < text
