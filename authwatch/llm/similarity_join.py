@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from authwatch.llm.common import documents, stored
@@ -149,9 +149,12 @@ def _in_common(size, percent: int):
     return lacking(size, percent) // 2 + 1
 
 
-def _with_company(known: DataFrame, percent: int) -> DataFrame:
+def _with_company(known: DataFrame, equal: DataFrame, percent: int) -> DataFrame:
     """doc_id of the sets that share enough of their lowest hashes with other sets.
 
+    known: digest and lowest hashes of each document. equal: digest, first_id and
+        n_shingles of each set.
+
     At most `lacking` elements of a set come before its j-th one in common with
     a similar set that are not in common, so that one is among the first
     lacking + j of both.
@@ -159,11 +162,13 @@ def _with_company(known: DataFrame, percent: int) -> DataFrame:
     smallest = F.ceil(F.col("n_shingles") * percent / 100).cast("long")
     spare = smallest - F.ceil(smallest * percent / 100).cast("long")
     needed = F.floor(spare / 2) + 1
-    each = known.select("doc_id", needed.alias("needed"), F.xxhash64("digest").alias("set"), F.explode("lowest").alias("shingle"))
+    each = known.select(F.xxhash64("digest").alias("set"), F.explode("lowest").alias("shingle"))
     # Copies of one set are no company for each other.
-    shared = each.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("shingle")
-    own = each.select("doc_id", "needed", "shingle").join(shared, "shingle")
-    return own.groupBy("doc_id", "needed").count().where("count >= needed").select("doc_id")
+    holders = Window.partitionBy("shingle")
+    shared = F.min("set").over(holders) < F.max("set").over(holders)
+    counts = each.select("set", shared.alias("shared")).where("shared").groupBy("set").count()
+    sets = equal.select(F.xxhash64("digest").alias("set"), F.col("first_id").alias("doc_id"), needed.alias("needed"))
+    return sets.join(counts, "set").where("count >= needed").select("doc_id")
 
 
 def run_length(percent: int) -> int:
@@ -198,10 +203,21 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
             found = [runs(s, percent) for s in batch.to_numpy(zero_copy_only=False)]
             yield pa.array(found, type=pa.list_(pa.int64()))
 
-    each = stored(sets.select("doc_id", F.explode(keys("shingles")).alias("run")), "runs")
-    first = each.groupBy("run").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    links = each.join(first, "run").select(F.col("doc_id").alias("a"), "b").distinct()
-    return connected(links).toDF("doc_id", "family")
+    each = sets.select("doc_id", F.explode(keys("shingles")).alias("run"))
+    first = F.min("doc_id").over(Window.partitionBy("run"))
+    met = each.select("doc_id", first.alias("first")).where("first < doc_id").distinct()
+    return connected(_through_lowest(met)).toDF("doc_id", "family")
+
+
+def _through_lowest(met: DataFrame) -> DataFrame:
+    """Links a - b that connect the same documents as doc_id - first does.
+
+    A document and all it met are linked with the lowest of them. Members of a
+    large group met many of its first documents, and these links are mostly equal.
+    """
+    firsts = met.groupBy("doc_id").agg(F.collect_set("first").alias("firsts"))
+    ends = F.explode(F.array_append("firsts", F.col("doc_id")))
+    return firsts.select(ends.alias("a"), F.array_min("firsts").alias("b")).where("a != b").distinct()
 
 
 def _search(rows: DataFrame, percent: int) -> DataFrame:
@@ -217,8 +233,10 @@ def _search(rows: DataFrame, percent: int) -> DataFrame:
 def _parted(rows: DataFrame, part_shingles: int, salt: int) -> DataFrame:
     """rows with the number of parts of their family, and the part they are in."""
     sizes = rows.groupBy("family").agg(F.ceil(F.sum(F.size("shingles")) / part_shingles).alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id", F.lit(salt)), "parts")
-    return rows.join(sizes, "family").withColumn("part", part)
+    # Few families are large, so their table is small and the sets need not move to meet it.
+    large = stored(sizes.where("parts > 1"), "parts")
+    rows = rows.join(large, "family", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+    return rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(salt)), "parts"))
 
 
 def _each(count: str) -> Column:
@@ -229,9 +247,10 @@ def _each(count: str) -> Column:
 def _asked_everywhere(rows: DataFrame, part_shingles: int) -> DataFrame:
     """Rows for `_search` that compare all groups that a family still has.
 
+    rows: members of families with several parts, with their root.
     Members of a family's largest group are listed but need not ask.
     """
-    sizes = rows.where("parts > 1").groupBy("family", "root").count()
+    sizes = rows.groupBy("family", "root").count()
     largest = sizes.groupBy("family").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("groups"))
     rows = rows.join(largest.where("groups > 1"), "family")
     asking = rows.where("root != largest")
@@ -259,10 +278,9 @@ def linked_sets(sets: DataFrame, families: DataFrame, percent: int, part_shingle
         new = _search(parted.withColumns(all_in_one), percent)
         links = new if links is None else links.union(new)
         groups = connected(links).toDF("doc_id", "root")
-        split = parted.where("parts > 1").select("family").distinct()
         # The document with most links stands for its group in the next round.
         degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("degree"))
-        apart = parted.select("family", "doc_id", "shingles").join(split, "family", "left_semi").join(groups, "doc_id", "left")
+        apart = parted.where("parts > 1").select("family", "doc_id", "shingles").join(groups, "doc_id", "left")
         apart = apart.join(degrees, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
         central = F.max(F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "doc_id"))["doc_id"].alias("doc_id")
         chosen = apart.groupBy("root").agg(central).select("doc_id")
@@ -275,8 +293,9 @@ def linked_sets(sets: DataFrame, families: DataFrame, percent: int, part_shingle
             break
     if links is None:
         return groups
-    rows = members.join(groups, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    new = _search(_asked_everywhere(_parted(rows, part_shingles, 0), part_shingles), percent)
+    rows = _parted(members, part_shingles, 0).where("parts > 1").join(groups, "doc_id", "left")
+    rows = rows.withColumn("root", F.coalesce("root", "doc_id"))
+    new = _search(_asked_everywhere(rows, part_shingles), percent)
     return groups if new.isEmpty() else connected(links.union(new)).toDF("doc_id", "root")
 
 
@@ -293,12 +312,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, part_s
     """
     known = stored(_first_shingles(docs, width, percent), "shingles")
     filled = known.where("digest is not null and doc_id is not null")
-    equal = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "equal")
-    company = _with_company(filled, percent).join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    company = stored(company, "company")
-    sets = stored(shingle_sets(docs.join(company, "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]), "sets")
+    equal = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
+    equal = stored(equal, "equal")
+    company = stored(_with_company(filled, equal, percent), "company")
+    # Texts take less room than their sets, so repeated rows go first.
+    texts = docs.select("doc_id", "text").join(company, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(shingle_sets(texts, width), "sets")
     roots = linked_sets(sets, _families(sets, percent), percent, part_shingles)
-    named = equal.join(roots.toDF("first_id", "root"), "first_id", "left")
+    named = equal.drop("n_shingles").join(roots.toDF("first_id", "root"), "first_id", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "first_id", "doc_id"))
     return (
         known.select("doc_id", "n_shingles", "digest")

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from authwatch.llm import similarity_join
 from authwatch.llm.similarity_join import Lists, _families, runs, similar_documents
 
 DOCS = "doc_id long, text string, shingles int, root string, family int, part int"
@@ -102,3 +103,15 @@ def test_sets_of_shared_passages_are_no_family(spark):
     family = {r["doc_id"]: r["family"] for r in _families(table, 85).collect()}
     assert family[41] == family[0]
     assert max(list(family.values()).count(f) for f in family.values()) < 10
+
+
+def test_near_copies_need_few_links(spark, monkeypatch):
+    """Invented near copies: 300 sets that each lack other elements of one large set."""
+    rng = np.random.default_rng(8)
+    whole = np.sort(rng.choice(2**62, 330, replace=False))
+    sets = [np.delete(whole, rng.choice(330, 25, replace=False)) for _ in range(300)]
+    table = spark.createDataFrame([(i, s.tolist()) for i, s in enumerate(sets)], "doc_id long, shingles array<long>")
+    counts, connected = [], similarity_join.connected
+    monkeypatch.setattr(similarity_join, "connected", lambda links: counts.append(links.count()) or connected(links))
+    assert {r["doc_id"]: r["family"] for r in _families(table, 85).collect()} == dict.fromkeys(range(300), 0)
+    assert counts[0] < 2 * len(sets)
